@@ -16,6 +16,7 @@ from tranchelab.operators import colors as colors_ops
 from tranchelab.operators import history as history_ops
 from tranchelab.operators import identifiers, quotes, universe as universe_ops
 from tranchelab.plans import quote_job as job
+from tranchelab.session import output_folder
 from tranchelab.sources.tables import Tables
 
 # ---------------------------------------------------------------------------
@@ -506,3 +507,18 @@ def id_as_text(spark: SparkSession, folder: str) -> DataFrame:
     """Message ids as exact decimal text."""
     q = Tables(spark, folder).dealer_quotes
     return q.select("quote_id", C.id_as_text("message_id").alias("message_text"))
+
+
+def color_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole quote job for 2026-04-10; the new history snapshot read back."""
+    t = Tables(spark, folder)
+    out = output_folder(spark, "color-job", folder)
+    return job.color_job(t, t.color_history, out, job.AS_OF.isoformat(),
+                               history_path=t.path("color_history"))
+
+
+def backfill_color_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The history rebuilt by replaying the quote job on 2026-03-16 .. 2026-04-10."""
+    t = Tables(spark, folder)
+    out = output_folder(spark, "backfill", folder)
+    return job.backfill_color_history(t, t.color_history, out, "2026-03-16", "2026-04-10")
