@@ -37,22 +37,26 @@ def identifier_closure(roots: DataFrame, id_mappings: DataFrame,
                      F.col("duplicate_type").alias("id_type"))
              .where(F.col("node").isNotNull() & F.col("id").isNotNull())
              .dropDuplicates())
+    edges = edges.checkpoint()
     frontier = (roots.select("root").where(F.col("root").isNotNull()).distinct()
                 .withColumn("node", F.col("root"))).checkpoint()
-    visited = frontier
+    visited = [frontier]
     found_parts = []
     for _ in range(max_hops):
         found = (frontier.join(edges, "node")
                  .select("root", "id", "id_type").dropDuplicates()).checkpoint()
         found_parts.append(found)
+        seen = visited[0]
+        for part in visited[1:]:
+            seen = seen.unionByName(part)
         fresh = (found.select("root", F.col("id").alias("node")).distinct()
-                 .join(visited, ["root", "node"], "left_anti")).checkpoint()
+                 .join(seen, ["root", "node"], "left_anti")).checkpoint()
         if fresh.isEmpty():
             result = found_parts[0]
             for part in found_parts[1:]:
                 result = result.unionByName(part)
             return result.dropDuplicates()
-        visited = visited.unionByName(fresh).checkpoint()
+        visited.append(fresh)
         frontier = fresh
     raise ClosureDepthError(f"alias chains exceed {max_hops} hops")
 
