@@ -12,16 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tranchelab.session import checkpoint_root
+from tranchelab.session import materialize
 
 
 def with_position(df: DataFrame, order: list, name: str = "position") -> DataFrame:
     """Number rows 1, 2, ... in ``order`` (which must be a total order to be deterministic)."""
-    checkpoint_root(df.sparkSession)
-    sorted_df = (df.orderBy(*order)
-                 .withColumn("_part", F.spark_partition_id())
-                 .withColumn("_mono", F.monotonically_increasing_id())
-                 .checkpoint())
+    sorted_df = materialize(df.orderBy(*order)
+                            .withColumn("_part", F.spark_partition_id())
+                            .withColumn("_mono", F.monotonically_increasing_id()), "positions")
     # monotonically_increasing_id puts the partition id in the upper 31 bits
     # and the row's index inside the partition in the lower 33 bits.
     local = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)

@@ -189,7 +189,8 @@ def fit_adaboost(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def margin_model_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole model job over the standard sheet, written and read back."""
-    t, sheet = _sheet(spark, folder)
+    """The whole model job over the written standard sheet; scores written and read back."""
+    t = Tables(spark, folder)
+    sheet = sheet_job.pricing_sheet_job(t, output_folder(spark, "pricing-sheet", folder))
     return model_job.margin_model_job(sheet, t.dm_marks, output_folder(spark, "margin-model", folder),
                                       SHEET_DATE)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall-clock handling, adaptive execution
 # (runtime broadcast of small sides, skew-join splitting, partition
@@ -81,3 +81,16 @@ def output_folder(spark: SparkSession, job: str, source: str) -> str:
     import hashlib
     digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return work_folder(spark, f"{job}-{digest}")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared work folder and read it back.
+
+    This cuts lineage like a reliable checkpoint but computes the plan only
+    once, and the read-back carries file-size statistics, so the planner can
+    size later joins.  A lost executor only means re-reading files.
+    """
+    spark = df.sparkSession
+    path = work_folder(spark, f"tmp/{name}", unique=True)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
