@@ -104,3 +104,50 @@ def test_positions_are_a_total_order(spark):
     rows = out.select("k", "position").collect()
     assert sorted(r.position for r in rows) == list(range(1, 5001))
     assert all(r.position == 5000 - r.k for r in rows)
+
+
+def test_project_fields_orders_and_computes(spark):
+    df = spark.createDataFrame([(1.0, 2.0, "X")], "price_bid double, price_ask double, sec_id string")
+    out = sheet.project_fields(df, ["Cusip", "Mid", "price_bid"],
+                               {"Cusip": "sec_id", "Mid": "(price_bid + price_ask) / 2"})
+    assert out.columns == ["Cusip", "Mid", "price_bid"]
+    assert tuple(out.first()) == ("X", 1.5, 1.0)
+
+
+def test_every_listed_attribute_pivots(spark, small_folder):
+    from tranchelab.sources.tables import Tables
+    wide = sheet.pivot_attributes(Tables(spark, small_folder).indicative_info,
+                                  sheet.ALL_ATTRIBUTES_SPEC)
+    assert len(wide.columns) == 1 + len(sheet.ALL_ATTRIBUTES_SPEC)
+    types = dict(wide.dtypes)
+    assert types["AverageLife"] == "double" and types["ReinvEndDate"] == "bigint"
+    assert types["OCTest"] == "string"
+    assert wide.count() == Tables(spark, small_folder).indicative_info.select("sec_id").distinct().count()
+
+
+def test_color_preview_limit(spark):
+    rows = [hist_row(f"C{i}", 0, D, px=100.0 + i)[:-1] for i in range(5)]
+    df = spark.createDataFrame(rows, schemas.PUBLISHED)
+    out = colors.order_colors(df, limit=2).collect()
+    assert [r.position for r in out] == [1, 2] or sorted(r.position for r in out) == [1, 2]
+    assert {r.cusip for r in out} == {"C4", "C3"}
+
+
+def test_backfill_resumes_to_the_same_history(spark, small_folder, tmp_path):
+    from tranchelab.plans import quote_job
+    from tranchelab.sources.tables import Tables
+    t = Tables(spark, small_folder)
+    full = quote_job.backfill_color_history(t, t.color_history, str(tmp_path / "a"),
+                                            "2026-04-08", "2026-04-10")
+    # Stop after the first day, then resume over the whole range.
+    quote_job.backfill_color_history(t, t.color_history, str(tmp_path / "b"),
+                                     "2026-04-08", "2026-04-08")
+    resumed = quote_job.backfill_color_history(t, t.color_history, str(tmp_path / "b"),
+                                               "2026-04-08", "2026-04-10")
+    assert sorted(map(tuple, full.collect()), key=str) == sorted(map(tuple, resumed.collect()), key=str)
+    one_day = quote_job.color_job(t, t.color_history, str(tmp_path / "c"), "x",
+                                  as_of="2026-04-08")
+    first = quote_job.backfill_color_history(t, t.color_history, str(tmp_path / "d"),
+                                             "2026-04-08", "2026-04-08")
+    assert sorted(map(tuple, one_day.collect()), key=str) == sorted(map(tuple, first.collect()), key=str)
+    assert history.history_depth(full).agg(F.max("rows")).first()[0] <= 3

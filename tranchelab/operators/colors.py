@@ -111,12 +111,18 @@ def color_order(numeric_message: bool = True) -> list:
             F.col("px").desc_nulls_last(), msg.asc_nulls_last()]
 
 
-def order_colors(colors: DataFrame) -> DataFrame:
-    """Published colors numbered by publication order (cusip breaks remaining ties)."""
+def order_colors(colors: DataFrame, limit: int | None = None) -> DataFrame:
+    """Published colors numbered by publication order (cusip breaks remaining ties).
+
+    ``limit`` keeps a preview of the first rows.
+    """
     order = color_order() + [F.col("cusip").asc_nulls_last()]
-    return with_position(colors, order).select(
+    out = with_position(colors, order).select(
         F.col("position").cast("int").alias("position"),
         "cusip", "quote_date", "rank", "px", "message_id")
+    if limit is not None:
+        out = out.where(F.col("position") <= limit)
+    return out
 
 
 def best_color_per_security(colors: DataFrame) -> DataFrame:
@@ -128,3 +134,20 @@ def best_color_per_security(colors: DataFrame) -> DataFrame:
     w = Window.partitionBy("cusip").orderBy(*color_order())
     return (colors.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
             .select(*schemas.PUBLISHED_COLUMNS))
+
+
+def quote_coverage(usable: DataFrame, matched_ids: DataFrame) -> DataFrame:
+    """Per contributor and market day: usable quotes, those naming a universe
+    security, and the matched share.
+
+    ``usable`` are prepared quotes (with market_date); ``matched_ids`` the
+    distinct quote_ids that matched.  Both sides are keyed by quote_id, and
+    the per-contributor counts are partial aggregates, so a contributor
+    sending most of the quotes is reduced on the map side.
+    """
+    flagged = usable.join(matched_ids.select("quote_id").distinct()
+                          .withColumn("_matched", F.lit(1)), "quote_id", "left")
+    return (flagged.groupBy("contributor", "market_date")
+            .agg(F.count(F.lit(1)).alias("quotes"),
+                 F.sum(F.coalesce(F.col("_matched"), F.lit(0))).cast("long").alias("matched"))
+            .withColumn("matched_share", F.col("matched") / F.col("quotes")))

@@ -57,6 +57,62 @@ PIVOT_SPEC = [
     ("LeveragedRatio", "LeveragedRatio", "float_value"),
 ]
 
+# Every attribute the wide sheet can carry, by the value column it reads:
+# (column, stored field_name, value column).  Misspelt stored names and the
+# shorter column names some of them get are as stored.
+FLOAT_ATTRIBUTES = [
+    "AccumUnrealizedWritedown", "AverageLife", "CapitalEquipment", "CCCAmount", "Coupon",
+    "CoverageRatio", "CovLiteBalance", "CovLiteBalancePercent", "CurrentCollatBalance",
+    "CurrentTrancheBalance", "EquityBalance", "EquityPrice", "FinalNAV", "FitchWarfCurrent",
+    "FitchWarfLimit", "FloaterCap", "FloaterFloor", "FloaterMargin", "FloaterMultiplier",
+    "ForestProducts", "IncentiveMgmtFeeCurrPaid", "InterestCollectionAccount",
+    "IO_EquityBalance", "LeveragedRatio", "LoansSubTypeBalancePercent", "MarketValue",
+    "MarketValueOC", "MLPEvaluatedCoveragePercent", "MoodysWarfCurrent", "MoodysWarfLimit",
+    "MVCollateral", "NAVRatio", "NoCountryListed", "NotReportedIndustry",
+    "OriginalTrancheBalance", "PercentCCC", "PercentCCCLimit", "PercentInDefault",
+    "PercentPerforming", "PercentStructured", "PrincipalCollectionAccount", "REIT",
+    "ReportedCurrentWAC", "ReportedCurrentWAS", "Retail", "SecondLienBalance",
+    "SecondLienBalancePercent", "SeniorSecuredBalance", "SeniorSecuredPercent",
+    "ServicesBusiness", "ServicesConsumer", "ShortFall", "StructuredFinanceObligation",
+    "Subordination", "TotalContributedBalance", "TotalLiability", "TrancheFactor",
+    "WeightedAvgLiability", ("Below70", "AssetContributedBalanceWithBelow70Price"),
+    ("OCCushion", "OvercollaterizationTestCusion"), ("IDCushion", "InterestDiversionTestCusion"),
+    "WeightedAvgPrice",
+]
+INTEGER_ATTRIBUTES = [
+    "AssetCount", "AssetCountWithAvailablePrice", "AssetCountWithNoAvailablePrice", "CallDate",
+    "LastPaymentDate", "LiquidityScore", "LoanCoverageCount", "MonthTillNextPayment",
+    "OriginalBestRatingScore", "OriginalFitchScore", "OriginalMoodysScore", "OriginalSPScore",
+    "OriginalWorstRatingScore", "PaymentPeriod", "ReinvEndDate", "RelativeLiquidityScore",
+    "TotalLoanCount", "Vintage", "TrancheRank",
+]
+STRING_ATTRIBUTES = [
+    "CollateralManager", "CollateralManagerTier", "CollateralType", "Currency",
+    "CurrentFitchRating", "CurrentMoodysRating", "CurrentSPRating", "Cusip", "DealName",
+    "DealType", "FloaterIndex", "Insurer", "InterestType", "IsCallImpacted", "Issuer",
+    "IssuerDate", "MkTicker", "OptionRedemption", "OriginalFitchRating", "OriginalMoodysRating",
+    "OriginalSPRating", "PrincipalType", "ReinvestmentComponent", "RiskRetention",
+    "TrancheCurrency", "TrancheName", "TrancheOrder", "TrancheType", "VolckerCompliant",
+    ("OCTest", "OvercollaterizationTest"), ("ICTest", "InterestCoverageTest"),
+    ("IDTest", "InterestDiversionTest"),
+    ("HighestFailIC", "HighestClassFailingInterestCoverageTest"),
+    ("HighestFailOC", "HighestClassFailingOvercollaterizationTest"),
+    ("HighestFailOCCushion", "HighestClassFailingOvercollaterizationTestCusion"),
+]
+
+
+def _spec(names, value_column):
+    out = []
+    for entry in names:
+        column, field = entry if isinstance(entry, tuple) else (entry, entry)
+        out.append((column, field, value_column))
+    return out
+
+
+ALL_ATTRIBUTES_SPEC = (_spec(FLOAT_ATTRIBUTES, "float_value")
+                       + _spec(INTEGER_ATTRIBUTES, "integer_value")
+                       + _spec(STRING_ATTRIBUTES, "string_value"))
+
 # Sheet columns taken from the pivot: (sheet column, pivot column).
 SHEET_ATTRIBUTES = [
     ("wal", "AverageLife"),
@@ -137,8 +193,8 @@ def enrich_prices(snapshot: DataFrame, indicative_info: DataFrame, instrument_id
     Only the snapshot's securities and the wanted attributes are pivoted:
     a semi join prunes the attribute rows before the aggregate.
     """
-    wanted = {col for _, col in attributes}
-    spec = [s for s in PIVOT_SPEC if s[0] in wanted]
+    known = {col: (col, field, value) for col, field, value in ALL_ATTRIBUTES_SPEC + PIVOT_SPEC}
+    spec = [known[col] for col in dict.fromkeys(col for _, col in attributes)]
     ids = snapshot.select("sec_id").distinct()
     info = indicative_info.join(ids, "sec_id", "left_semi")
     wide = pivot_attributes(info, spec, keep_all_ids=False)

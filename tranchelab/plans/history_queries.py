@@ -131,6 +131,12 @@ IMPLIED_BID_SQL = f"WITH {SHEET_CTES} SELECT * FROM implied"
 PRICE_DIFFERENCE_SQL = f"""WITH {SHEET_CTES}
 SELECT sec_id, price_bid, implied_bid, price_bid - implied_bid AS diff, CAST(NULL AS DOUBLE) AS new_dm
 FROM implied"""
+COLOR_CHANGES_SQL = f"""WITH {SHEET_CTES}
+SELECT sec_id, new_bid_price AS current_px, last_color AS previous_px,
+       new_bid_price - last_color AS change, quote_date AS current_date,
+       last_date AS previous_date, quote_date - last_date AS days_apart
+FROM attached"""
+
 PRICING_SHEET_JOB_SQL = f"WITH {SHEET_CTES} SELECT * FROM sheet"
 
 
@@ -260,3 +266,14 @@ def pricing_sheet_job(spark: SparkSession, folder: str) -> DataFrame:
     """The whole sheet job with the standard parameters, written and read back."""
     t = Tables(spark, folder)
     return sheet_job.pricing_sheet_job(t, output_folder(spark, "pricing-sheet", folder))
+
+
+def color_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """For each priced security, its current stored color against the previous one."""
+    a = _attached(Tables(spark, folder))
+    return a.select(
+        "sec_id", F.col("new_bid_price").alias("current_px"),
+        F.col("last_color").alias("previous_px"),
+        (F.col("new_bid_price") - F.col("last_color")).alias("change"),
+        F.col("quote_date").alias("current_date"), F.col("last_date").alias("previous_date"),
+        F.datediff("quote_date", "last_date").alias("days_apart"))

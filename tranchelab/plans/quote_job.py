@@ -23,6 +23,7 @@ from tranchelab.operators import history as history_ops
 from tranchelab.operators import identifiers, quotes, universe as universe_ops
 from tranchelab.sources import snapshots
 from tranchelab.sources.tables import Tables
+from tranchelab.session import materialize
 
 AS_OF = dt.date(2026, 4, 10)
 LAG_DAYS = 7
@@ -71,20 +72,42 @@ def winners(t: Tables, as_of=AS_OF, lag_days: int = LAG_DAYS, median_mode: str =
 
 
 def daily_colors(t: Tables, as_of=AS_OF, lag_days: int = LAG_DAYS, currency: str = "USD",
-                 scope: str = "security", quotes_df: DataFrame | None = None) -> DataFrame:
+                 scope: str = "security", quotes_df: DataFrame | None = None,
+                 reference: "Reference | None" = None) -> DataFrame:
     """At most one published color per approved USD CLO and market day of the window."""
-    uni = universe(t)
-    attached = quote_attributes(t, uni)
-    alias_rows = aliases(t, uni, attached)
-    won = quotes.daily_winners(candidates(t, as_of, lag_days, alias_rows, quotes_df))
-    flags = colors_ops.flag_price_outliers(won, uni)
+    ref = Reference.build(t) if reference is None else reference
+    won = quotes.daily_winners(candidates(t, as_of, lag_days, ref.aliases, quotes_df))
+    flags = colors_ops.flag_price_outliers(won, ref.universe)
     accepted = colors_ops.accept_colors(flags, scope)
-    return colors_ops.publish_colors(accepted, as_of, currency, attached)
+    return colors_ops.publish_colors(accepted, as_of, currency, ref.attached)
+
+
+class Reference:
+    """The reference data a quote run needs: universe, its attributes and alias rows."""
+
+    def __init__(self, universe_df: DataFrame, attached: DataFrame, alias_rows: DataFrame):
+        self.universe = universe_df
+        self.attached = attached
+        self.aliases = alias_rows
+
+    @classmethod
+    def build(cls, t: Tables) -> "Reference":
+        uni = universe(t)
+        attached = quote_attributes(t, uni)
+        return cls(uni, attached, aliases(t, uni, attached))
+
+    @classmethod
+    def stored(cls, t: Tables) -> "Reference":
+        """Built once and written to the work folder, for runs that reuse it many times."""
+        ref = cls.build(t)
+        return cls(materialize(ref.universe, "universe"), materialize(ref.attached, "attached"),
+                   materialize(ref.aliases, "aliases"))
 
 
 def color_job(t: Tables, history: DataFrame, out_root: str, run_id: str, as_of=AS_OF,
               lag_days: int = LAG_DAYS, keep: int = KEEP,
-              history_path: str | None = None, quotes_df: DataFrame | None = None) -> DataFrame:
+              history_path: str | None = None, quotes_df: DataFrame | None = None,
+              reference: Reference | None = None) -> DataFrame:
     """Publish today's colors and merge them into the stored history.
 
     Writes the run's published colors to ``out_root/daily_colors/run_id=<id>``
@@ -94,7 +117,7 @@ def color_job(t: Tables, history: DataFrame, out_root: str, run_id: str, as_of=A
     snapshot that was read; writing over it is refused.
     """
     spark = history.sparkSession
-    colors = daily_colors(t, as_of, lag_days, quotes_df=quotes_df)
+    colors = daily_colors(t, as_of, lag_days, quotes_df=quotes_df, reference=reference)
     colors_path = snapshots.snapshot_path(f"{out_root}/daily_colors", run_id)
     colors.write.mode("overwrite").parquet(colors_path)
     published = spark.read.schema(schemas.PUBLISHED).parquet(colors_path)
@@ -122,10 +145,12 @@ def backfill_color_history(t: Tables, start_history: DataFrame, out_root: str, f
     Day d reads the history snapshot written for the previous replayed day
     (the start snapshot for the first day) and writes its own snapshot
     ``run_id=<d>``.  A restart skips the days whose snapshot is already
-    complete and resumes from the last of them.
+    complete and resumes from the last of them.  The universe, attributes
+    and alias rows are built once and shared by every replayed day.
     """
     spark = start_history.sparkSession
     days = business_days(first, last)
+    reference = Reference.stored(t)
     done = set(snapshots.complete_runs(spark, f"{out_root}/history"))
     history, history_path = start_history, None
     for day in days:
@@ -135,6 +160,6 @@ def backfill_color_history(t: Tables, start_history: DataFrame, out_root: str, f
             history_path = snapshots.snapshot_path(f"{out_root}/history", run_id)
             continue
         history = color_job(t, history, out_root, run_id, as_of=day, lag_days=lag_days,
-                            keep=keep, history_path=history_path)
+                            keep=keep, history_path=history_path, reference=reference)
         history_path = snapshots.snapshot_path(f"{out_root}/history", run_id)
     return history

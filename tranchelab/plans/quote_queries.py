@@ -292,6 +292,22 @@ FORMAT_TICKER_SQL = """SELECT quote_id,
        COALESCE(shelf, '') || ' ' || COALESCE(series, '') || ' ' || COALESCE("class", '') AS ticker
 FROM dealer_quotes"""
 
+QUOTE_COVERAGE_SQL = f"""WITH RECURSIVE {BASE_CTES},
+usable AS (
+    SELECT * FROM dealer_quotes
+    WHERE owner IS NOT NULL AND owner <> 'DEMO' AND contributor IS NOT NULL
+      AND (price_bid IS NOT NULL OR price_ask IS NOT NULL)
+      AND contributor NOT IN (SELECT contributor FROM contributors
+                              WHERE status = 'blocked' AND contributor IS NOT NULL)),
+matched AS (
+    SELECT DISTINCT q.quote_id FROM usable q JOIN aliases a
+      ON q.cusip = a.cusip OR q.isin = a.isin
+         OR (q.shelf = a.shelf AND q.series = a.series AND q."class" = a."class"))
+SELECT contributor, CAST(ts AS DATE) AS market_date, COUNT(*) AS quotes,
+       COUNT(m.quote_id) AS matched, COUNT(m.quote_id) / COUNT(*) AS matched_share
+FROM usable u LEFT JOIN matched m ON m.quote_id = u.quote_id
+GROUP BY contributor, CAST(ts AS DATE)"""
+
 ID_AS_TEXT_SQL = "SELECT quote_id, CAST(message_id AS VARCHAR) AS message_text FROM dealer_quotes"
 
 
@@ -464,6 +480,15 @@ def best_color_per_security(spark: SparkSession, folder: str) -> DataFrame:
     return colors_ops.best_color_per_security(job.daily_colors(Tables(spark, folder)))
 
 
+def quote_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per contributor and day, how many usable quotes name a universe security."""
+    t = Tables(spark, folder)
+    usable = quotes.prepare_quotes(quotes.usable_quotes(t.dealer_quotes, t.contributors),
+                                   t.contributors)
+    matched = identifiers.match_quotes(usable, job.aliases(t)).select("quote_id")
+    return colors_ops.quote_coverage(usable, matched)
+
+
 def _new_colors(t: Tables) -> DataFrame:
     return colors_ops.best_color_per_security(job.daily_colors(t))
 

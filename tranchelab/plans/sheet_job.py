@@ -49,8 +49,16 @@ def pricing_sheet(t: Tables, history: DataFrame | None = None, batch: str = BATC
 
 def pricing_sheet_job(t: Tables, out_path: str, history: DataFrame | None = None,
                       batch: str = BATCH, market_date=MARKET_DATE, sectors=SECTORS,
-                      fmt: str = "parquet") -> DataFrame:
-    """Build the sheet, replace the folder ``out_path`` with it, and return it read back."""
+                      fmt: str = "parquet", wanted: list[str] | None = None,
+                      field_map: dict[str, str] | None = None) -> DataFrame:
+    """Build the sheet, replace the folder ``out_path`` with it, and return it read back.
+
+    With ``wanted`` the written sheet has exactly those display columns, in
+    that order: a name in ``field_map`` is computed from its SQL expression
+    over the sheet's columns, any other name must be a sheet column.
+    """
     sheet = pricing_sheet(t, history, batch, market_date, sectors)
+    if wanted is not None:
+        sheet = sheet_ops.project_fields(sheet, wanted, field_map or {})
     snapshots.write_result(sheet, out_path, fmt)
     return snapshots.read_result(t.spark, out_path, sheet.schema, fmt)
