@@ -61,8 +61,11 @@ def accept_colors(flags: DataFrame, scope: str = "security") -> DataFrame:
         return flags.where(~F.col("rejected"))
     if scope != "security":
         raise ValueError(f"unknown scope {scope!r}")
-    good = flags.where(~F.col("rejected")).select("root").distinct()
-    return flags.join(good, "root", "left_semi")
+    # A window over the root (at most one row per day of the window) instead
+    # of a semi join with a projection of the same rows, which would compute
+    # the winners twice.
+    any_good = F.max(~F.col("rejected")).over(Window.partitionBy("root"))
+    return flags.withColumn("_any_good", any_good).where(F.col("_any_good")).drop("_any_good")
 
 
 def publish_colors(winners: DataFrame, as_of, currency: str = "USD",

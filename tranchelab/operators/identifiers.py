@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tranchelab.functions import columns as C
-from tranchelab.session import materialize
+from tranchelab.session import checkpoint_root
 from tranchelab.operators.universe import attribute_of
 
 
@@ -26,8 +26,10 @@ def identifier_closure(roots: DataFrame, id_mappings: DataFrame,
 
     The search is a breadth-first frontier loop: each hop is one equi-join
     of the frontier with the edge table and one anti-join against the
-    visited nodes.  Each hop's result is written to the shared work folder,
-    so the plan stays small and a lost executor re-reads one hop only.  More
+    visited nodes.  Each hop's result is a reliable checkpoint in
+    ``spark.checkpoint.dir`` (a hop's plan is a join of checkpointed inputs,
+    so recomputing it for the checkpoint write is cheap); the plan stays
+    small and a lost executor re-reads one hop only.  More
     than ``max_hops`` hops raise instead of returning a partial result.
     """
     edges = (id_mappings
@@ -35,20 +37,21 @@ def identifier_closure(roots: DataFrame, id_mappings: DataFrame,
                      F.col("duplicate_type").alias("id_type"))
              .where(F.col("node").isNotNull() & F.col("id").isNotNull())
              .dropDuplicates())
-    edges = materialize(edges, "closure-edges")
-    frontier = materialize(roots.select("root").where(F.col("root").isNotNull()).distinct()
-                           .withColumn("node", F.col("root")), "closure-roots")
+    checkpoint_root(roots.sparkSession)
+    edges = edges.checkpoint()
+    frontier = (roots.select("root").where(F.col("root").isNotNull()).distinct()
+                .withColumn("node", F.col("root"))).checkpoint()
     visited = [frontier]
     found_parts = []
     for _ in range(max_hops):
-        found = materialize(frontier.join(edges, "node")
-                            .select("root", "id", "id_type").dropDuplicates(), "closure-found")
+        found = (frontier.join(edges, "node")
+                 .select("root", "id", "id_type").dropDuplicates()).checkpoint()
         found_parts.append(found)
         seen = visited[0]
         for part in visited[1:]:
             seen = seen.unionByName(part)
-        fresh = materialize(found.select("root", F.col("id").alias("node")).distinct()
-                            .join(seen, ["root", "node"], "left_anti"), "closure-fresh")
+        fresh = (found.select("root", F.col("id").alias("node")).distinct()
+                 .join(seen, ["root", "node"], "left_anti")).checkpoint()
         if fresh.isEmpty():
             result = found_parts[0]
             for part in found_parts[1:]:

@@ -5,7 +5,8 @@ time) each look at a whole (root, market_date) group.  One bond may carry a
 large share of all quotes, so no step collects a group into one task:
 
 * the step operators compute small per-group statistics with partial
-  (map-side) aggregation and join them back to the rows;
+  (map-side) aggregation and join them back to the rows (so they read their
+  input twice: store an expensive input before chaining them);
 * ``daily_winners`` first collapses the rows of a group into distinct
   (confidence, taint, priority, price) combinations with counts, which a hot
   group reduces to a few hundred rows before the shuffle, and runs all four

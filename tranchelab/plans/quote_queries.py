@@ -16,7 +16,7 @@ from tranchelab.operators import colors as colors_ops
 from tranchelab.operators import history as history_ops
 from tranchelab.operators import identifiers, quotes, universe as universe_ops
 from tranchelab.plans import quote_job as job
-from tranchelab.session import output_folder
+from tranchelab.session import materialize, output_folder
 from tranchelab.sources.tables import Tables
 
 # ---------------------------------------------------------------------------
@@ -385,41 +385,43 @@ def prepare_quotes(spark: SparkSession, folder: str) -> DataFrame:
         "quote_id", "bias", "tainted", "market_date", "price")
 
 
-def _steps(folder_tables: Tables) -> DataFrame:
-    return job.candidates(folder_tables, job.AS_OF, job.LAG_DAYS)
+def _steps(t: Tables, upto: int, median_mode: str = "exact") -> DataFrame:
+    """Candidates after the first ``upto`` selection steps.
+
+    Each step reads its input twice (group statistics, then the rows), so
+    every step's input is stored once in the work folder first.
+    """
+    steps = [quotes.confidence_filter, quotes.best_bias_filter,
+             lambda c: quotes.median_price_filter(c, median_mode), quotes.first_quote_of_day]
+    rows = job.candidates(t, job.AS_OF, job.LAG_DAYS)
+    for step in steps[:upto]:
+        rows = step(materialize(rows, "selection-step"))
+    return rows.select("root", "market_date", "quote_id")
 
 
 def confidence_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Candidates kept by the confidence step."""
-    kept = quotes.confidence_filter(_steps(Tables(spark, folder)))
-    return kept.select("root", "market_date", "quote_id")
+    return _steps(Tables(spark, folder), 1)
 
 
 def best_bias_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Candidates kept by the confidence and quote-kind steps."""
-    kept = quotes.best_bias_filter(quotes.confidence_filter(_steps(Tables(spark, folder))))
-    return kept.select("root", "market_date", "quote_id")
+    return _steps(Tables(spark, folder), 2)
 
 
 def median_price_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Candidates kept by the confidence, quote-kind and exact-median steps."""
-    kept = quotes.median_price_filter(
-        quotes.best_bias_filter(quotes.confidence_filter(_steps(Tables(spark, folder)))))
-    return kept.select("root", "market_date", "quote_id")
+    return _steps(Tables(spark, folder), 3)
 
 
 def median_price_filter_lower(spark: SparkSession, folder: str) -> DataFrame:
     """Like the median step, keeping the lower middle price of an even group."""
-    kept = quotes.median_price_filter(
-        quotes.best_bias_filter(quotes.confidence_filter(_steps(Tables(spark, folder)))), "lower")
-    return kept.select("root", "market_date", "quote_id")
+    return _steps(Tables(spark, folder), 3, "lower")
 
 
 def first_quote_of_day(spark: SparkSession, folder: str) -> DataFrame:
     """The earliest remaining quote per root and day, after the three filters."""
-    kept = quotes.first_quote_of_day(quotes.median_price_filter(
-        quotes.best_bias_filter(quotes.confidence_filter(_steps(Tables(spark, folder))))))
-    return kept.select("root", "market_date", "quote_id")
+    return _steps(Tables(spark, folder), 4)
 
 
 WINNER_COLUMNS = ["root", "market_date", "quote_id", "message_id", "ts", "contributor", "bias",
@@ -483,8 +485,8 @@ def best_color_per_security(spark: SparkSession, folder: str) -> DataFrame:
 def quote_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per contributor and day, how many usable quotes name a universe security."""
     t = Tables(spark, folder)
-    usable = quotes.prepare_quotes(quotes.usable_quotes(t.dealer_quotes, t.contributors),
-                                   t.contributors)
+    usable = materialize(quotes.prepare_quotes(quotes.usable_quotes(t.dealer_quotes, t.contributors),
+                                               t.contributors), "usable-quotes")
     matched = identifiers.match_quotes(usable, job.aliases(t)).select("quote_id")
     return colors_ops.quote_coverage(usable, matched)
 
@@ -502,7 +504,7 @@ def drop_stale_history(spark: SparkSession, folder: str) -> DataFrame:
 def append_history(spark: SparkSession, folder: str) -> DataFrame:
     """Today's colors in front of the remaining stored history."""
     t = Tables(spark, folder)
-    new = _new_colors(t)
+    new = materialize(_new_colors(t), "new-colors")
     remaining = history_ops.drop_stale_history(t.color_history, new, job.KEEP, job.LAG_DAYS)
     return history_ops.append_history(new, remaining)
 
