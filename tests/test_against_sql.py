@@ -1,4 +1,4 @@
-"""Every query with a reference SQL statement returns the same bag of rows as the SQL.
+"""Every query with a SQL statement of its result returns the same bag of rows as the SQL.
 
 The SQL runs in DuckDB over the same Parquet tables; floats compare at 1e-6.
 """

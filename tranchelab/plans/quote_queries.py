@@ -20,7 +20,7 @@ from tranchelab.session import materialize, output_folder
 from tranchelab.sources.tables import Tables
 
 # ---------------------------------------------------------------------------
-# Reference SQL building blocks (as_of 2026-04-10, lag_days 7).
+# Building blocks of the SQL statements of the results (as_of 2026-04-10, lag_days 7).
 
 UNIVERSE_CTE = """universe AS (
     SELECT sec_id, sec_id_type, sector FROM security_master
@@ -165,7 +165,7 @@ HISTORY_COLS = ("message_id, quote_date, comments, note_1, note_2, ticker, cusip
                 "price_level, bid, ask, price_level_2, px, bias, source, rank")
 
 # ---------------------------------------------------------------------------
-# Reference SQL per query.
+# The SQL statement of each query's result.
 
 ELIGIBLE_SECURITIES_SQL = f"WITH {UNIVERSE_CTE} SELECT sec_id, sec_id_type, sector FROM universe"
 
