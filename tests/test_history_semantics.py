@@ -151,3 +151,19 @@ def test_backfill_resumes_to_the_same_history(spark, small_folder, tmp_path):
                                              "2026-04-08", "2026-04-08")
     assert sorted(map(tuple, one_day.collect()), key=str) == sorted(map(tuple, first.collect()), key=str)
     assert history.history_depth(full).agg(F.max("rows")).first()[0] <= 3
+
+
+def test_business_days_count_weekdays_only(spark):
+    from tranchelab.functions.columns import business_day_number
+    pairs = [(dt.date(2026, 4, 10), dt.date(2026, 4, 3)),   # Friday to Friday: 5
+             (dt.date(2026, 4, 13), dt.date(2026, 4, 10)),  # Monday after Friday: 1
+             (dt.date(2026, 4, 12), dt.date(2026, 4, 10)),  # Sunday after Friday: 0
+             (dt.date(2026, 4, 10), dt.date(2026, 3, 2))]
+    df = spark.createDataFrame(pairs, "later date, earlier date")
+    got = [r[0] for r in df.select(business_day_number("later") - business_day_number("earlier"))
+           .collect()]
+    want = []
+    for later, earlier in pairs:
+        days = [earlier + dt.timedelta(i) for i in range(1, (later - earlier).days + 1)]
+        want.append(sum(1 for d in days if d.weekday() < 5))
+    assert got == want

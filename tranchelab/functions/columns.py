@@ -145,3 +145,17 @@ def format_regional_date(d, style: str) -> Column:
 def parse_regional_date(text, style: str) -> Column:
     """Parse US or EU date text strictly; text not valid in that style gives null."""
     return F.try_to_timestamp(_col(text), F.lit(DATE_STYLES[style])).cast("date")
+
+
+# A Sunday; business days are counted from the Monday after it.
+BUSINESS_DAY_EPOCH = "1970-01-04"
+
+
+def business_day_number(d) -> Column:
+    """Number of Monday-to-Friday days from the epoch Sunday up to ``d`` (inclusive).
+
+    The difference of two such numbers is the count of business days in
+    (earlier, later], with no per-row date ranges.
+    """
+    n = F.datediff(_col(d), F.lit(BUSINESS_DAY_EPOCH).cast("date"))
+    return F.floor(n / 7) * 5 + F.least(F.pmod(n, F.lit(7)), F.lit(5))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tranchelab import schemas
+from tranchelab.functions.columns import business_day_number
 from tranchelab.operators.ordering import with_position
 
 
@@ -131,3 +132,22 @@ def merge_history(history: DataFrame, new_colors: DataFrame, keep: int,
     """Today's colors merged into the stored history, at most ``keep`` rows per cusip."""
     remaining = drop_stale_history(history, new_colors, keep, lag_days)
     return retain_history(append_history(new_colors, remaining), keep)
+
+
+def stale_colors(securities: DataFrame, history: DataFrame, as_of, max_business_days: int = 5,
+                 id_column: str = "sec_id") -> DataFrame:
+    """Securities whose latest stored color is more than ``max_business_days``
+    business days before ``as_of``, or that have none.
+
+    One row per distinct id of ``securities``: last_run_date (null when the
+    history has no row), business_days (Monday to Friday after the last run
+    up to as_of) and stale.
+    """
+    last = history.groupBy("cusip").agg(F.max("run_date").alias("last_run_date"))
+    ids = securities.select(F.col(id_column).alias("sec_id")).distinct()
+    day = F.lit(_day(as_of))
+    gap = business_day_number(day) - business_day_number("last_run_date")
+    return (ids.join(last, F.col("cusip") == F.col("sec_id"), "left").drop("cusip")
+            .withColumn("business_days", gap.cast("int"))
+            .withColumn("stale", F.col("last_run_date").isNull()
+                        | (F.col("business_days") > max_business_days)))

@@ -137,6 +137,22 @@ SELECT sec_id, new_bid_price AS current_px, last_color AS previous_px,
        last_date AS previous_date, quote_date - last_date AS days_apart
 FROM attached"""
 
+STALE_COLORS_SQL = f"""WITH {SNAPSHOT_CTE},
+last AS (SELECT cusip, MAX(run_date) AS last_run_date FROM color_history GROUP BY cusip),
+ids AS (SELECT DISTINCT sec_id FROM snap),
+numbered AS (
+    SELECT i.sec_id, l.last_run_date,
+           datediff('day', DATE '1970-01-04', DATE '2026-04-10') AS n_asof,
+           datediff('day', DATE '1970-01-04', l.last_run_date) AS n_last
+    FROM ids i LEFT JOIN last l ON l.cusip = i.sec_id)
+SELECT sec_id, last_run_date,
+       CAST((floor(n_asof / 7) * 5 + least(((n_asof % 7) + 7) % 7, 5))
+            - (floor(n_last / 7) * 5 + least(((n_last % 7) + 7) % 7, 5)) AS INTEGER) AS business_days,
+       last_run_date IS NULL
+       OR (floor(n_asof / 7) * 5 + least(((n_asof % 7) + 7) % 7, 5))
+          - (floor(n_last / 7) * 5 + least(((n_last % 7) + 7) % 7, 5)) > 5 AS stale
+FROM numbered"""
+
 PRICING_SHEET_JOB_SQL = f"WITH {SHEET_CTES} SELECT * FROM sheet"
 
 
@@ -277,3 +293,9 @@ def color_changes(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("new_bid_price") - F.col("last_color")).alias("change"),
         F.col("quote_date").alias("current_date"), F.col("last_date").alias("previous_date"),
         F.datediff("quote_date", "last_date").alias("days_apart"))
+
+
+def stale_colors(spark: SparkSession, folder: str) -> DataFrame:
+    """Priced securities whose latest stored color is over five business days old, or missing."""
+    t = Tables(spark, folder)
+    return history_ops.stale_colors(sheet_job.snapshot(t), t.color_history, sheet_job.MARKET_DATE)
