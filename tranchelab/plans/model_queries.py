@@ -15,7 +15,7 @@ from tranchelab.operators import features as feat
 from tranchelab.operators import models
 from tranchelab.plans import model_job, sheet_job
 from tranchelab.plans.history_queries import SHEET_CTES
-from tranchelab.session import output_folder
+from tranchelab.session import materialize, output_folder
 from tranchelab.sources.tables import Tables
 
 SHEET_DATE = dt.date(2026, 4, 10)
@@ -194,3 +194,12 @@ def margin_model_job(spark: SparkSession, folder: str) -> DataFrame:
     sheet = sheet_job.pricing_sheet_job(t, output_folder(spark, "pricing-sheet", folder))
     return model_job.margin_model_job(sheet, t.dm_marks, output_folder(spark, "margin-model", folder),
                                       SHEET_DATE)
+
+
+def model_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sector and model, the error of the suggestions against the next analyst mark."""
+    t = Tables(spark, folder)
+    sheet = sheet_job.pricing_sheet_job(t, output_folder(spark, "pricing-sheet", folder))
+    frame = model_job.prepared_frame(sheet, t.dm_marks, SHEET_DATE)
+    scored = materialize(model_job.score_all(frame), "backtest-scores")
+    return model_job.backtest(scored, t.dm_marks, SHEET_DATE)
