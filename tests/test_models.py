@@ -114,30 +114,19 @@ def test_approx_medians_within_stated_rank_error(spark):
 
 
 def test_backtest_matches_pandas(spark, synthetic):
-    import datetime as dt
     import pandas as pd
     from tranchelab.plans import model_job
     scored = model_job.score_all(synthetic.withColumn("sector", F.when(
         F.col("sec_id").endswith("1"), "2.0_Mezz").otherwise("2.0_Senior")), boost_rounds=3)
-    day = dt.date(2026, 4, 10)
-    # Made-up marks: two later marks for S1 (the earlier date must win), one for S2,
-    # a correction entered later on the same date for S3, and one before the sheet date.
-    marks = spark.createDataFrame([
-        ("S1", dt.date(2026, 4, 13), 300.0, "ab", dt.datetime(2026, 4, 13, 9)),
-        ("S1", dt.date(2026, 4, 11), 250.0, "ab", dt.datetime(2026, 4, 11, 9)),
-        ("S2", dt.date(2026, 4, 11), 260.0, "ab", dt.datetime(2026, 4, 11, 9)),
-        ("S3", dt.date(2026, 4, 12), 100.0, "ab", dt.datetime(2026, 4, 12, 9)),
-        ("S3", dt.date(2026, 4, 12), 110.0, "ab", dt.datetime(2026, 4, 12, 10)),
-        ("S4", dt.date(2026, 4, 9), 999.0, "ab", dt.datetime(2026, 4, 9, 9)),
-    ], "cusip string, mark_date date, new_dm double, analyst string, entered_at timestamp_ntz")
-    got = {(r.sector, r.model): r for r in model_job.backtest(scored, marks, day).collect()}
-    pdf = scored.toPandas().set_index("sec_id")
-    truth = {"S1": 250.0, "S2": 260.0, "S3": 110.0}
+    got = {(r.sector, r.model): r for r in model_job.backtest(scored).collect()}
+    pdf = scored.toPandas()
+    held = pdf[pdf.weight.isna() & pdf.new_dm.notna()]
+    assert len(held) == 50
     for model, col in model_job.MODEL_COLUMNS.items():
-        frame = pd.DataFrame({"sector": pdf.loc[list(truth), "sector"],
-                              "err": pdf.loc[list(truth), col] - pd.Series(truth)})
+        frame = pd.DataFrame({"sector": held.sector, "err": held[col] - held.new_dm})
         for sector, g in frame.groupby("sector"):
             r = got[(sector, model)]
             assert r.rows == len(g)
+            assert r.mean_error == pytest.approx(g.err.mean())
             assert r.mae == pytest.approx(g.err.abs().mean())
             assert r.rmse == pytest.approx(float(np.sqrt((g.err ** 2).mean())))

@@ -197,9 +197,9 @@ def margin_model_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """Per sector and model, the error of the suggestions against the next analyst mark."""
+    """Per sector and model, the error of the suggestions on marked rows that did not train."""
     t = Tables(spark, folder)
     sheet = sheet_job.pricing_sheet_job(t, output_folder(spark, "pricing-sheet", folder))
     frame = model_job.prepared_frame(sheet, t.dm_marks, SHEET_DATE)
     scored = materialize(model_job.score_all(frame), "backtest-scores")
-    return model_job.backtest(scored, t.dm_marks, SHEET_DATE)
+    return model_job.backtest(scored)
