@@ -41,23 +41,23 @@ def identifier_closure(roots: DataFrame, id_mappings: DataFrame,
     edges = edges.checkpoint()
     frontier = (roots.select("root").where(F.col("root").isNotNull()).distinct()
                 .withColumn("node", F.col("root"))).checkpoint()
-    visited = [frontier]
+    seen = frontier
     found_parts = []
     for _ in range(max_hops):
         found = (frontier.join(edges, "node")
                  .select("root", "id", "id_type").dropDuplicates()).checkpoint()
         found_parts.append(found)
-        seen = visited[0]
-        for part in visited[1:]:
-            seen = seen.unionByName(part)
-        fresh = (found.select("root", F.col("id").alias("node")).distinct()
-                 .join(seen, ["root", "node"], "left_anti")).checkpoint()
+        # Every node reached so far is a root or an id found by an earlier
+        # hop, so ``seen`` is a union of checkpointed tables and the new
+        # frontier needs no checkpoint of its own.
+        nodes = found.select("root", F.col("id").alias("node")).distinct()
+        fresh = nodes.join(seen, ["root", "node"], "left_anti")
         if fresh.isEmpty():
             result = found_parts[0]
             for part in found_parts[1:]:
                 result = result.unionByName(part)
             return result.dropDuplicates()
-        visited.append(fresh)
+        seen = seen.unionByName(found.select("root", F.col("id").alias("node")))
         frontier = fresh
     raise ClosureDepthError(f"alias chains exceed {max_hops} hops")
 
