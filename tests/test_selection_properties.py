@@ -55,3 +55,19 @@ def test_winners_follow_the_rules(spark, rows):
     df = df.withColumn("priority", C.bias_priority("bias"))
     got = {r.root: r.quote_id for r in quotes.daily_winners(df).collect()}
     assert got == brute_force(data)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c"]),
+                          st.one_of(st.none(), st.sampled_from([1.0, 2.5, 3.0, 7.25, 9.0]))),
+                min_size=1, max_size=30))
+def test_group_median_matches_python(spark, rows):
+    df = spark.createDataFrame(rows, "g string, v double")
+    exact = {r.g: r.median for r in quotes.group_median(df, ["g"], "v").collect()}
+    lower = {r.g: r.median for r in quotes.group_median(df, ["g"], "v", "lower").collect()}
+    groups = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    assert exact == {g: statistics.median(vs) for g, vs in groups.items()}
+    assert lower == {g: statistics.median_low(vs) for g, vs in groups.items()}
