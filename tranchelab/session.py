@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 # Settings every job relies on: UTC wall-clock handling, adaptive execution
 # (runtime broadcast of small sides, skew-join splitting, partition
 # coalescing), and zone-less timestamps read from Parquet as TIMESTAMP_NTZ.
+# Writers that replace single partitions ask for dynamic overwrite per write.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
