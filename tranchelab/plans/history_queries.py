@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tranchelab import schemas
 from tranchelab.functions import columns as C
 from tranchelab.operators import history as history_ops
 from tranchelab.operators import sheet as sheet_ops
