@@ -188,3 +188,15 @@ def test_schema_of_prepared_quotes(spark):
     contributors = spark.createDataFrame([], schemas.CONTRIBUTORS)
     out = quotes.prepare_quotes(df, contributors)
     assert {"bias", "tainted", "market_date", "price", "priority"} <= set(out.columns)
+
+
+def test_salted_match_equals_plain_match(spark, odd_folder):
+    from tranchelab.plans import quote_job
+    from tranchelab.sources.tables import Tables
+    t = Tables(spark, odd_folder)
+    aliases = quote_job.aliases(t)
+    cols = ["quote_id", "root", "alias_cusip", "alias_isin", "alias_shelf", "alias_series",
+            "alias_class"]
+    plain = identifiers.match_quotes(t.dealer_quotes, aliases).select(*cols)
+    salted = identifiers.match_quotes(t.dealer_quotes, aliases, salt_buckets=7).select(*cols)
+    assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, salted.collect()), key=str)

@@ -125,7 +125,7 @@ def _explode_keys(df: DataFrame, prefix: str = "") -> DataFrame:
             .drop("_key"))
 
 
-def match_quotes(quotes: DataFrame, aliases: DataFrame) -> DataFrame:
+def match_quotes(quotes: DataFrame, aliases: DataFrame, salt_buckets: int = 1) -> DataFrame:
     """Match quotes to alias rows by CUSIP, or ISIN, or the full ticker.
 
     One output row per matching (quote, alias row) pair: the quote's columns
@@ -136,13 +136,25 @@ def match_quotes(quotes: DataFrame, aliases: DataFrame) -> DataFrame:
     (kind, key) equality; a pair reachable by several keys is kept only
     under its first matching kind (CUSIP, then ISIN, then ticker), which
     gives every pair exactly once, as the OR does.  The alias side is small
-    and is broadcast by adaptive execution when its measured size allows.
+    and is broadcast by adaptive execution when its measured size allows;
+    otherwise adaptive execution splits a hot key's partition.
+
+    ``salt_buckets > 1`` spreads each key's quotes over that many reducers
+    by a hash of quote_id, with every alias row copied once per bucket, for
+    feeds where one bond carries a large share of quotes and the alias rows
+    are too large to broadcast.
     """
     alias_rows = aliases.select(
         "root", *[F.col(c).alias(f"alias_{c}") for c in ("cusip", "isin", "shelf", "series", "class")])
     left = _explode_keys(quotes)
     right = _explode_keys(alias_rows, "alias_")
-    joined = left.join(right, ["kind", "k1", "k2", "k3"])
+    keys = ["kind", "k1", "k2", "k3"]
+    if salt_buckets > 1:
+        left = left.withColumn("_salt", F.pmod(F.xxhash64("quote_id"), F.lit(salt_buckets)))
+        right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                               F.lit(salt_buckets - 1).cast("long"))))
+        keys = keys + ["_salt"]
+    joined = left.join(right, keys).drop("_salt")
     cusip_eq = F.coalesce(F.col("cusip") == F.col("alias_cusip"), F.lit(False))
     isin_eq = F.coalesce(F.col("isin") == F.col("alias_isin"), F.lit(False))
     first_kind = ((F.col("kind") == "c")

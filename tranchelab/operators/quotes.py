@@ -216,12 +216,16 @@ def daily_winners(candidates: DataFrame, min_confidence: int = MIN_CONFIDENCE,
 
 
 def quote_candidates(quotes: DataFrame, contributors: DataFrame, aliases: DataFrame,
-                     as_of=None, lag_days: int | None = None) -> DataFrame:
-    """Usable, prepared quotes matched to roots, optionally limited to the look-back window."""
+                     as_of=None, lag_days: int | None = None,
+                     salt_buckets: int = 1) -> DataFrame:
+    """Usable, prepared quotes matched to roots, optionally limited to the look-back window.
+
+    ``salt_buckets`` is passed to the match (see ``match_quotes``).
+    """
     from tranchelab.operators.identifiers import match_quotes
     q = quotes
     if as_of is not None:
         q = quotes_in_window(q, as_of, lag_days)
     q = usable_quotes(q, contributors)
     q = prepare_quotes(q, contributors)
-    return match_quotes(q, aliases)
+    return match_quotes(q, aliases, salt_buckets)

@@ -58,11 +58,12 @@ def aliases(t: Tables, uni: DataFrame | None = None,
 
 
 def candidates(t: Tables, as_of=AS_OF, lag_days: int | None = LAG_DAYS,
-               alias_rows: DataFrame | None = None, quotes_df: DataFrame | None = None) -> DataFrame:
+               alias_rows: DataFrame | None = None, quotes_df: DataFrame | None = None,
+               salt_buckets: int = 1) -> DataFrame:
     """Prepared quotes matched to roots; ``as_of=None`` takes every day."""
     alias_rows = aliases(t) if alias_rows is None else alias_rows
     q = t.dealer_quotes if quotes_df is None else quotes_df
-    return quotes.quote_candidates(q, t.contributors, alias_rows, as_of, lag_days)
+    return quotes.quote_candidates(q, t.contributors, alias_rows, as_of, lag_days, salt_buckets)
 
 
 def winners(t: Tables, as_of=AS_OF, lag_days: int = LAG_DAYS, median_mode: str = "exact",
@@ -73,10 +74,11 @@ def winners(t: Tables, as_of=AS_OF, lag_days: int = LAG_DAYS, median_mode: str =
 
 def daily_colors(t: Tables, as_of=AS_OF, lag_days: int = LAG_DAYS, currency: str = "USD",
                  scope: str = "security", quotes_df: DataFrame | None = None,
-                 reference: "Reference | None" = None) -> DataFrame:
+                 reference: "Reference | None" = None, salt_buckets: int = 1) -> DataFrame:
     """At most one published color per approved USD CLO and market day of the window."""
     ref = Reference.build(t) if reference is None else reference
-    won = quotes.daily_winners(candidates(t, as_of, lag_days, ref.aliases, quotes_df))
+    won = quotes.daily_winners(candidates(t, as_of, lag_days, ref.aliases, quotes_df,
+                                          salt_buckets))
     flags = colors_ops.flag_price_outliers(won, ref.universe)
     accepted = colors_ops.accept_colors(flags, scope)
     return colors_ops.publish_colors(accepted, as_of, currency, ref.attached)
