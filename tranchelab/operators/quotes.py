@@ -154,8 +154,9 @@ def median_price_filter(candidates: DataFrame, mode: str = "exact") -> DataFrame
     return candidates.join(med, GROUP).where(F.col("price") == F.col("_median")).drop("_median")
 
 
+# Fields of the winning quote carried through selection (what publication needs).
 WINNER_FIELDS = ["ts", "quote_id", "message_id", "contributor", "bias", "confidence", "price",
-                 "price_bid", "price_ask", "shelf", "series", "class", "cusip", "isin"]
+                 "price_bid", "price_ask", "shelf", "series", "class"]
 
 
 def first_quote_of_day(candidates: DataFrame) -> DataFrame:
