@@ -84,3 +84,31 @@ def test_ingest_is_idempotent(spark, tmp_path, odd_folder):
     quarantined = ingest.read_landed(spark, f"{root}/quarantine")
     assert stored.count() + quarantined.count() == q.count()
     assert stored.where("reason is not null").count() == 0
+
+
+def test_jobs_read_the_landed_store_with_partition_pruning(spark, tmp_path, small_folder):
+    from pyspark.sql import functions as F
+    from tranchelab.plans import quote_job
+    t = Tables(spark, small_folder)
+    root = str(tmp_path / "landed")
+    stored, _ = ingest.ingest_dealer_quotes(t.dealer_quotes, root)
+    landed = ingest.read_landed(spark, stored)
+    from_store = quote_job.daily_colors(t, quotes_df=landed)
+    from_table = quote_job.daily_colors(t)
+    assert sorted(map(tuple, from_store.collect()), key=str) == \
+        sorted(map(tuple, from_table.collect()), key=str)
+    plan = from_store._jdf.queryExecution().executedPlan().toString()
+    scan = [line for line in plan.splitlines() if "landed" in line and "FileScan" in line]
+    assert scan and "PartitionFilters: [isnotnull(market_date" in scan[0]
+    assert from_store.where(F.col("cusip").isNull()).count() == 0
+
+
+def test_published_reference_tables_read_like_inputs(spark, tmp_path, odd_folder):
+    from tranchelab.sources import reference_data
+    out = str(tmp_path / "ref")
+    summary = reference_data.publish_reference_data(Tables(spark, odd_folder), out)
+    counts = {(r.table, r.check): r.rows for r in summary.collect()}
+    published = Tables(spark, out)
+    for name in reference_data.CHECKS:
+        assert published.read(name).count() == counts[(name, "published")]
+        assert counts[(name, "rows_in")] >= counts[(name, "published")]

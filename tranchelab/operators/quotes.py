@@ -35,11 +35,20 @@ def _ntz(day: dt.date):
 
 
 def quotes_in_window(quotes: DataFrame, as_of, lag_days: int) -> DataFrame:
-    """Quotes with ts from midnight of as_of - lag_days to midnight after as_of, both inclusive."""
+    """Quotes with ts from midnight of as_of - lag_days to midnight after as_of, both inclusive.
+
+    A ``market_date`` column (the calendar day of ts, as in the landed quote
+    store) is used for partition pruning.
+    """
     day = _day(as_of)
     start = day - dt.timedelta(days=lag_days)
     end = day + dt.timedelta(days=1)
-    return quotes.where((F.col("ts") >= _ntz(start)) & (F.col("ts") <= _ntz(end)))
+    kept = quotes.where((F.col("ts") >= _ntz(start)) & (F.col("ts") <= _ntz(end)))
+    if "market_date" in quotes.columns:
+        # Quotes landed by market day: the same bounds on the partition
+        # column let Spark skip every other day's files.
+        kept = kept.where(F.col("market_date").between(F.lit(start), F.lit(end)))
+    return kept
 
 
 def _with_status(contributors: DataFrame, status: str) -> DataFrame:

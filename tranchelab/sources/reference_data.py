@@ -118,8 +118,11 @@ CHECKS = {
 
 
 def publish_reference_data(t: Tables, out_root: str) -> DataFrame:
-    """Check each reference table, write ``out_root/<table>`` (clean, repeats once) and
-    ``out_root/rejects/<table>``, and return per-table counts of each finding.
+    """Check each reference table, write ``out_root/<table>.parquet`` (clean, repeats
+    once) and ``out_root/rejects/<table>``, and return per-table counts of each finding.
+
+    The clean tables use the same layout as the inputs, so
+    ``Tables(spark, out_root)`` reads them.
 
     The summary has one row per (table, check) with the number of rows
     flagged, plus 'rows_in', 'published' and 'rejected' rows per table.
@@ -133,7 +136,7 @@ def publish_reference_data(t: Tables, out_root: str) -> DataFrame:
         labelled.write.mode("overwrite").parquet(f"{out_root}/_labelled/{name}")
         checked = spark.read.parquet(f"{out_root}/_labelled/{name}")
         clean = checked.where(F.size("blocking") == 0).select(*cols).dropDuplicates()
-        clean.write.mode("overwrite").parquet(f"{out_root}/{name}")
+        clean.write.mode("overwrite").parquet(f"{out_root}/{name}.parquet")
         checked.where(F.size("blocking") > 0).write.mode("overwrite").parquet(
             f"{out_root}/rejects/{name}")
         findings = (checked.select(F.explode("issues").alias("check"))
@@ -143,7 +146,7 @@ def publish_reference_data(t: Tables, out_root: str) -> DataFrame:
             F.sum(F.when(F.size("blocking") > 0, 1).otherwise(0)).alias("rejected"))
         totals = totals.select(F.expr("stack(2, 'rows_in', rows_in, 'rejected', rejected)")
                                .alias("check", "rows"))
-        published = (spark.read.parquet(f"{out_root}/{name}")
+        published = (spark.read.parquet(f"{out_root}/{name}.parquet")
                      .agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit("published").alias("check"), "rows"))
         parts.append(findings.unionByName(totals.select("check", F.col("rows").cast("long")))
