@@ -141,14 +141,17 @@ def business_days(first, last) -> list[dt.date]:
 
 
 def backfill_color_history(t: Tables, start_history: DataFrame, out_root: str, first, last,
-                           lag_days: int = LAG_DAYS, keep: int = KEEP) -> DataFrame:
+                           lag_days: int = LAG_DAYS, keep: int = KEEP,
+                           quotes_df: DataFrame | None = None) -> DataFrame:
     """Replay the quote job for each business day from ``first`` to ``last``.
 
     Day d reads the history snapshot written for the previous replayed day
     (the start snapshot for the first day) and writes its own snapshot
     ``run_id=<d>``.  A restart skips the days whose snapshot is already
     complete and resumes from the last of them.  The universe, attributes
-    and alias rows are built once and shared by every replayed day.
+    and alias rows are built once and shared by every replayed day.  With
+    ``quotes_df`` from the landed store, each day reads only its window's
+    partitions.
     """
     spark = start_history.sparkSession
     days = business_days(first, last)
@@ -162,6 +165,7 @@ def backfill_color_history(t: Tables, start_history: DataFrame, out_root: str, f
             history_path = snapshots.snapshot_path(f"{out_root}/history", run_id)
             continue
         history = color_job(t, history, out_root, run_id, as_of=day, lag_days=lag_days,
-                            keep=keep, history_path=history_path, reference=reference)
+                            keep=keep, history_path=history_path, quotes_df=quotes_df,
+                            reference=reference)
         history_path = snapshots.snapshot_path(f"{out_root}/history", run_id)
     return history
