@@ -1,0 +1 @@
+"""Column expressions: quote-kind tables, ticker parsing, id text, tiers, dates."""
