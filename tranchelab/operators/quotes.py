@@ -4,9 +4,11 @@ The four selection steps (confidence, quote kind, median price, earliest
 time) each look at a whole (root, market_date) group.  One bond may carry a
 large share of all quotes, so no step collects a group into one task:
 
-* the step operators compute small per-group statistics with partial
-  (map-side) aggregation and join them back to the rows (so they read their
-  input twice: store an expensive input before chaining them);
+* the step operators flag distinct (group, confidence, taint, priority,
+  price) combinations, computed with partial (map-side) aggregation, and
+  keep the rows of flagged combinations with a join on all six columns, so
+  a hot group is spread by its full key (they read their input twice: store
+  an expensive input before chaining them);
 * ``daily_winners`` first collapses the rows of a group into distinct
   (confidence, taint, priority, price) combinations with counts, which a hot
   group reduces to a few hundred rows before the shuffle, and runs all four
@@ -98,6 +100,31 @@ def _keep_confident(conf, tainted, has_null, top, min_confidence):
     return (rank_one & ~tainted) | strong
 
 
+COMBO = GROUP + ["confidence", "tainted", "priority", "price"]
+
+
+def _combos(candidates: DataFrame) -> DataFrame:
+    """Distinct (group, confidence, taint, priority, price) with their row counts.
+
+    A partial aggregate: a hot group is collapsed on the map side.
+    """
+    return candidates.groupBy(*COMBO).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def _keep_combos(candidates: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Rows of ``candidates`` whose combination is flagged ``_keep``.
+
+    The join is on all six combination columns (confidence null-safe), so a
+    hot group's rows spread over reducers by their full key, and the flag
+    side has one row per combination.
+    """
+    kept = flagged.where(F.col("_keep")).select(
+        *[F.col(c).alias(f"_k_{c}") for c in COMBO])
+    cond = [candidates[c] == kept[f"_k_{c}"] for c in COMBO if c != "confidence"]
+    cond.append(candidates["confidence"].eqNullSafe(kept["_k_confidence"]))
+    return candidates.join(kept, cond, "left_semi")
+
+
 def confidence_filter(candidates: DataFrame, min_confidence: int = MIN_CONFIDENCE) -> DataFrame:
     """Keep the most confident rows of each (root, market_date), plus all rows at min_confidence or more.
 
@@ -105,18 +132,21 @@ def confidence_filter(candidates: DataFrame, min_confidence: int = MIN_CONFIDENC
     confidence, null counting highest; a tainted row adds 1 to its rank, so
     it passes only on the confidence threshold.
     """
-    stats = candidates.groupBy(*GROUP).agg(
-        F.max(F.col("confidence").isNull()).alias("_has_null"),
-        F.max("confidence").alias("_top"))
-    keep = _keep_confident(F.col("confidence"), F.col("tainted"), F.col("_has_null"),
-                           F.col("_top"), min_confidence)
-    return candidates.join(stats, GROUP).where(keep).drop("_has_null", "_top")
+    whole = Window.partitionBy(*GROUP)
+    conf = F.col("confidence")
+    flagged = (_combos(candidates)
+               .withColumn("_has_null", F.max(conf.isNull()).over(whole))
+               .withColumn("_top", F.max(conf).over(whole)))
+    flagged = flagged.withColumn("_keep", _keep_confident(
+        conf, F.col("tainted"), F.col("_has_null"), F.col("_top"), min_confidence))
+    return _keep_combos(candidates, flagged)
 
 
 def best_bias_filter(candidates: DataFrame) -> DataFrame:
     """Keep the rows tied for the lowest selection priority of their group."""
-    stats = candidates.groupBy(*GROUP).agg(F.min("priority").alias("_best"))
-    return candidates.join(stats, GROUP).where(F.col("priority") == F.col("_best")).drop("_best")
+    best = F.min("priority").over(Window.partitionBy(*GROUP))
+    flagged = _combos(candidates).withColumn("_keep", F.col("priority") == best)
+    return _keep_combos(candidates, flagged)
 
 
 def group_median(df: DataFrame, keys: list[str], value: str, mode: str = "exact",
@@ -159,8 +189,11 @@ def median_price_filter(candidates: DataFrame, mode: str = "exact") -> DataFrame
     nothing; ``mode="lower"`` uses the lower middle price and never empties
     a group.
     """
-    med = group_median(candidates, GROUP, "price", mode).withColumnRenamed("median", "_median")
-    return candidates.join(med, GROUP).where(F.col("price") == F.col("_median")).drop("_median")
+    combos = _combos(candidates)
+    med = group_median(combos, GROUP, "price", mode, weight="_n").withColumnRenamed(
+        "median", "_median")
+    flagged = combos.join(med, GROUP).withColumn("_keep", F.col("price") == F.col("_median"))
+    return _keep_combos(candidates, flagged)
 
 
 # Fields of the winning quote carried through selection (what publication needs).
