@@ -130,3 +130,18 @@ def test_backtest_matches_pandas(spark, synthetic):
             assert r.mean_error == pytest.approx(g.err.mean())
             assert r.mae == pytest.approx(g.err.abs().mean())
             assert r.rmse == pytest.approx(float(np.sqrt((g.err ** 2).mean())))
+
+
+def test_model_job_linear_equals_standalone_fit(spark, odd_folder, tmp_path):
+    from tranchelab.plans import model_queries
+    t = Tables(spark, odd_folder)
+    sheet = sheet_job.pricing_sheet(t)
+    job = model_job.margin_model_job(sheet, t.dm_marks, str(tmp_path / "scores"),
+                                     model_queries.SHEET_DATE, boost_rounds=2)
+    alone = model_queries.fit_linear(spark, odd_folder)
+    a = sorted((r.cusip, r.linear_pred) for r in job.collect())
+    b = sorted((r.sec_id, r.prediction) for r in alone.collect())
+    assert len(a) == len(b)
+    for (ka, va), (kb, vb) in zip(a, b):
+        assert ka == kb
+        assert va == pytest.approx(vb, rel=1e-6, abs=1e-9)
