@@ -218,10 +218,11 @@ def daily_winners(candidates: DataFrame, min_confidence: int = MIN_CONFIDENCE,
 
     ``candidates`` are prepared quotes matched to roots (one row per match).
     Equivalent to ``first_quote_of_day(median_price_filter(best_bias_filter(
-    confidence_filter(candidates))))``, computed in one shuffle: rows are
-    collapsed to distinct (group, confidence, taint, priority, price)
-    combinations carrying their row count and earliest quote, and the four
-    steps run as window functions over those combinations.
+    confidence_filter(candidates))))``, with no raw row shuffled by group:
+    rows are collapsed (map-side, then by the full key) to distinct (group,
+    confidence, taint, priority, price) combinations carrying their row count
+    and earliest quote, and the four steps run as window functions over
+    those combinations.
     """
     fields = [c for c in WINNER_FIELDS if c in candidates.columns]
     combos = candidates.groupBy(*GROUP, "confidence", "tainted", "priority", "price").agg(
