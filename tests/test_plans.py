@@ -40,3 +40,15 @@ def test_sheet_pivots_only_wanted_attributes(spark, small_folder):
     plan = _plan(sheet_job.pricing_sheet(Tables(spark, small_folder)))
     info = [line for line in plan.splitlines() if "indicative_info" in line]
     assert info and all("In(field_name" in line for line in info)
+
+
+def test_winners_shuffle_combinations_by_their_full_key(spark, small_folder):
+    t = Tables(spark, small_folder)
+    from tranchelab.operators import quotes
+    plan = _plan(quotes.daily_winners(quote_job.candidates(t)))
+    exchanges = [line.strip() for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    full_key = [e for e in exchanges if "confidence" in e and "priority" in e and "price" in e]
+    assert full_key, exchanges
+    # The winning quote is reduced map-side before that exchange.
+    partial = [line for line in plan.splitlines() if "partial_min(struct(ts" in line]
+    assert partial
