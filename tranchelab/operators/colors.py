@@ -154,3 +154,19 @@ def quote_coverage(usable: DataFrame, matched_ids: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("quotes"),
                  F.sum(F.coalesce(F.col("_matched"), F.lit(0))).cast("long").alias("matched"))
             .withColumn("matched_share", F.col("matched") / F.col("quotes")))
+
+
+def winning_contributors(candidates: DataFrame, winners: DataFrame) -> DataFrame:
+    """Per contributor: matched quotes in the window, the (root, day)s it won,
+    and its win share (wins per distinct (root, day) it quoted).
+
+    Every count is a partial aggregate by contributor, so a contributor that
+    sends most quotes is reduced on the map side.
+    """
+    quoted = (candidates.groupBy("contributor")
+              .agg(F.count(F.lit(1)).alias("matched_quotes"),
+                   F.count_distinct("root", "market_date").alias("days_quoted")))
+    wins = winners.groupBy("contributor").agg(F.count(F.lit(1)).alias("days_won"))
+    return (quoted.join(wins, "contributor", "left")
+            .withColumn("days_won", F.coalesce(F.col("days_won"), F.lit(0)).cast("long"))
+            .withColumn("win_share", F.col("days_won") / F.col("days_quoted")))

@@ -308,6 +308,16 @@ SELECT contributor, CAST(ts AS DATE) AS market_date, COUNT(*) AS quotes,
 FROM usable u LEFT JOIN matched m ON m.quote_id = u.quote_id
 GROUP BY contributor, CAST(ts AS DATE)"""
 
+WINNING_CONTRIBUTORS_SQL = f"""WITH RECURSIVE {WINNER_CTES},
+quoted AS (
+    SELECT contributor, COUNT(*) AS matched_quotes,
+           COUNT(DISTINCT (root, market_date)) AS days_quoted
+    FROM cands GROUP BY contributor),
+wins AS (SELECT contributor, COUNT(*) AS days_won FROM w4 GROUP BY contributor)
+SELECT q.contributor, q.matched_quotes, q.days_quoted, COALESCE(w.days_won, 0) AS days_won,
+       COALESCE(w.days_won, 0) / q.days_quoted AS win_share
+FROM quoted q LEFT JOIN wins w ON w.contributor = q.contributor"""
+
 ID_AS_TEXT_SQL = "SELECT quote_id, CAST(message_id AS VARCHAR) AS message_text FROM dealer_quotes"
 
 
@@ -491,6 +501,13 @@ def quote_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return colors_ops.quote_coverage(usable, matched)
 
 
+def winning_contributors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per contributor, how many of the (root, day)s it quoted in the window it won."""
+    t = Tables(spark, folder)
+    cands = materialize(job.candidates(t), "window-candidates")
+    return colors_ops.winning_contributors(cands, quotes.daily_winners(cands))
+
+
 def _new_colors(t: Tables) -> DataFrame:
     return colors_ops.best_color_per_security(job.daily_colors(t))
 
