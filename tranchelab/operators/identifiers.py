@@ -166,3 +166,17 @@ def match_quotes(quotes: DataFrame, aliases: DataFrame, salt_buckets: int = 1) -
 def match_quotes_dedupe(matches: DataFrame) -> DataFrame:
     """Distinct (quote_id, root) pairs of ``match_quotes``."""
     return matches.select("quote_id", "root").distinct()
+
+
+def alias_conflicts(closure: DataFrame, universe: DataFrame) -> DataFrame:
+    """Ids claimed by more than one universe security (as own id or by alias).
+
+    One row per (id, root) claim of such an id, with the number of roots
+    claiming it.  Rows, not collected lists: an id shared by many securities
+    never gathers into one task.
+    """
+    own = universe.select(F.col("sec_id").alias("root"), F.col("sec_id").alias("id"))
+    claims = closure.select("root", "id").unionByName(own).distinct()
+    shared = (claims.groupBy("id").agg(F.count(F.lit(1)).alias("n_roots"))
+              .where(F.col("n_roots") > 1))
+    return claims.join(shared, "id").select("id", "root", "n_roots")

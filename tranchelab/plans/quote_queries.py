@@ -167,6 +167,11 @@ HISTORY_COLS = ("message_id, quote_date, comments, note_1, note_2, ticker, cusip
 # ---------------------------------------------------------------------------
 # The SQL statement of each query's result.
 
+ALIAS_CONFLICTS_SQL = f"""WITH RECURSIVE {UNIVERSE_CTE}, {CLOSURE_CTE},
+claims AS (SELECT root, id FROM closure UNION SELECT sec_id, sec_id FROM universe),
+shared AS (SELECT id, COUNT(*) AS n_roots FROM claims GROUP BY id HAVING COUNT(*) > 1)
+SELECT c.id, c.root, s.n_roots FROM claims c JOIN shared s ON s.id = c.id"""
+
 ELIGIBLE_SECURITIES_SQL = f"WITH {UNIVERSE_CTE} SELECT sec_id, sec_id_type, sector FROM universe"
 
 ATTACH_ATTRIBUTES_SQL = f"WITH {UNIVERSE_CTE}, {ATTACHED_CTE} SELECT * FROM attached"
@@ -358,6 +363,13 @@ def union_self_ids(spark: SparkSession, folder: str) -> DataFrame:
     return job.self_ids(Tables(spark, folder))
 
 
+def alias_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids that more than one universe security claims, one row per claim."""
+    t = Tables(spark, folder)
+    uni = job.universe(t)
+    return identifiers.alias_conflicts(job.closure(t, uni), uni)
+
+
 def security_aliases(spark: SparkSession, folder: str) -> DataFrame:
     """Every alias row a quote can match."""
     return job.aliases(Tables(spark, folder))
