@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tranchelab.functions import columns as C
 from tranchelab.operators.universe import attribute_of
 from tranchelab.operators.ordering import with_position
+from tranchelab.operators.quotes import group_median
 from tranchelab import schemas
 
 # Sectors where a price outside the plausible band rejects a color.
@@ -170,3 +171,23 @@ def winning_contributors(candidates: DataFrame, winners: DataFrame) -> DataFrame
     return (quoted.join(wins, "contributor", "left")
             .withColumn("days_won", F.coalesce(F.col("days_won"), F.lit(0)).cast("long"))
             .withColumn("win_share", F.col("days_won") / F.col("days_quoted")))
+
+
+def sector_color_summary(colors: DataFrame, universe: DataFrame) -> DataFrame:
+    """Per pricing sector and quote day: published colors, median price, and the
+    median change from each security's color on its previous quoted day.
+
+    The previous color is a lag over a security's days (at most one color a
+    day in the window); medians are exact and computed without collecting a
+    sector's prices into one task.
+    """
+    sectors = universe.select(F.col("sec_id").alias("cusip"), "sector")
+    by_day = Window.partitionBy("cusip").orderBy("quote_date")
+    rows = (colors.join(sectors, "cusip")
+            .withColumn("change", F.col("px") - F.lag("px").over(by_day)))
+    keys = ["sector", "quote_date"]
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("colors"))
+    med_px = group_median(rows, keys, "px").withColumnRenamed("median", "median_px")
+    med_change = group_median(rows, keys, "change").withColumnRenamed("median", "median_change")
+    return (counts.join(med_px, keys, "left").join(med_change, keys, "left")
+            .select("sector", "quote_date", "colors", "median_px", "median_change"))

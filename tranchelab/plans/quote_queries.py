@@ -323,6 +323,15 @@ SELECT q.contributor, q.matched_quotes, q.days_quoted, COALESCE(w.days_won, 0) A
        COALESCE(w.days_won, 0) / q.days_quoted AS win_share
 FROM quoted q LEFT JOIN wins w ON w.contributor = q.contributor"""
 
+SECTOR_COLOR_SUMMARY_SQL = f"""WITH RECURSIVE {PUBLISHED_CTES},
+sectored AS (
+    SELECT p.cusip, p.quote_date, p.px, u.sector,
+           p.px - LAG(p.px) OVER (PARTITION BY p.cusip ORDER BY p.quote_date) AS change
+    FROM published p JOIN universe u ON u.sec_id = p.cusip)
+SELECT sector, quote_date, COUNT(*) AS colors, MEDIAN(px) AS median_px,
+       MEDIAN(change) AS median_change
+FROM sectored GROUP BY sector, quote_date"""
+
 ID_AS_TEXT_SQL = "SELECT quote_id, CAST(message_id AS VARCHAR) AS message_text FROM dealer_quotes"
 
 
@@ -520,6 +529,12 @@ def winning_contributors(spark: SparkSession, folder: str) -> DataFrame:
     return colors_ops.winning_contributors(cands, quotes.daily_winners(cands))
 
 
+def sector_color_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sector and day, published colors, their median price and median change."""
+    t = Tables(spark, folder)
+    return colors_ops.sector_color_summary(job.daily_colors(t), job.universe(t))
+
+
 def _new_colors(t: Tables) -> DataFrame:
     return colors_ops.best_color_per_security(job.daily_colors(t))
 
