@@ -28,7 +28,9 @@ CASES = list(_cases())
 ODD_CASES = {"daily_colors", "color_job", "pricing_sheet_job", "assemble_features",
              "match_quotes", "identifier_closure", "daily_winners", "median_price_filter_lower",
              "drop_stale_history", "retain_history", "order_history", "previous_color",
-             "pivot_attributes", "enrich_colors", "ingest_dealer_quotes", "margin_labels"}
+             "pivot_attributes", "enrich_colors", "ingest_dealer_quotes", "margin_labels",
+             "quote_coverage", "winning_contributors", "alias_conflicts", "sector_color_summary",
+             "color_changes", "stale_colors"}
 
 
 @pytest.mark.parametrize("mod,query,sql", CASES)
