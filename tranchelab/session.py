@@ -2,13 +2,11 @@
 
 Jobs that cut lineage or write intermediate tables use the folder named by
 ``spark.checkpoint.dir``.  On a cluster that folder must be shared storage
-(HDFS, S3, ...), so it is read from the session and never invented, except
-for a local-mode session with no setting, where a fresh folder is created.
+(HDFS, S3, ...).
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +23,9 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
 }
 
+# Tables written by ``materialize`` and not yet released: the frame and its folder.
+_written: dict[int, tuple[DataFrame, str]] = {}
+
 
 def build_session(master: str = "local[*]", app: str = "tranchelab",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
@@ -45,24 +46,17 @@ def build_session(master: str = "local[*]", app: str = "tranchelab",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Uses the session's checkpoint directory.  Only a local-mode session with
-    none configured gets a fresh private folder; a cluster session without
-    one is an error, because a machine-local folder is not visible to
-    executors on other hosts.
+    This is the session's checkpoint directory.  A session that sets none
+    uses a folder under the SQL warehouse, which all executors share too.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
-        "spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; set it to a shared folder")
-        configured = tempfile.mkdtemp(prefix="tranchelab-ckpt-")
-    sc.setCheckpointDir(configured)
-    return (sc.getCheckpointDir() or configured).rstrip("/")
+    if not current:
+        configured = (spark.conf.get("spark.checkpoint.dir", None)
+                      or spark.conf.get("spark.sql.warehouse.dir") + "/_work")
+        sc.setCheckpointDir(configured)
+        current = sc.getCheckpointDir() or configured
+    return current.rstrip("/")
 
 
 def work_folder(spark: SparkSession, name: str, unique: bool = False) -> str:
@@ -89,8 +83,20 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     This cuts lineage like a reliable checkpoint but computes the plan only
     once, and the read-back carries file-size statistics, so the planner can
     size later joins.  A lost executor only means re-reading files.
+    ``release`` removes the folder when nothing needs it any more.
     """
     spark = df.sparkSession
     path = work_folder(spark, f"tmp/{name}", unique=True)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _written[id(stored)] = (stored, path)
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete the folders of tables that ``materialize`` wrote in this process."""
+    for df in tables:
+        _, path = _written.pop(id(df), (None, None))
+        if path:
+            target = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(target, True)
