@@ -8,6 +8,7 @@ no sequence mixes documents.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Distinct words whose ids a worker remembers.
-_MEMORY = 1_000_000
+_MEMORY = 2_000_000
 _encoders: dict[str, WordEncoder] = {}
 
 
@@ -28,6 +29,8 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self._forget()
