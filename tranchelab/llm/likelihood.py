@@ -42,7 +42,7 @@ class Spelling:
     stop: float
 
     def __post_init__(self):
-        self.longest = max(map(len, self.inner))
+        self.longest = max(map(len, [*self.first, *self.inner]))
 
     def log_probability(self, word: bytes) -> float:
         """Marginal log probability over all segmentations of one word."""

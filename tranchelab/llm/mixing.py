@@ -46,7 +46,8 @@ def mix_sources(docs: DataFrame, sources: DataFrame, max_epochs: float = 3.0, se
 
     ``docs`` has ``source`` and ``size`` (null: 0), ``sources`` has one
     (source, weight) row per source; a null source is a source of its own and
-    one without a weight has target 0.  Other columns stay as they are.
+    one without a weight has target 0.  Other columns stay as they are, but
+    columns named like the new ones are replaced.
 
     A source whose target is 2.3 times its size has every document twice and
     a sample of 30% a third time.  The sample takes evenly spaced documents
@@ -55,8 +56,8 @@ def mix_sources(docs: DataFrame, sources: DataFrame, max_epochs: float = 3.0, se
     the words taken miss it by little even where a few long documents hold
     most of a source.  The same rows and seed give the same sample.
     """
-    names = [F.col(f"`{c}`") for c in docs.columns]
-    size = F.coalesce("size", F.lit(0))
+    docs = docs.drop("source_size", "target", "repeats")
+    size = F.coalesce("size", F.lit(0)).alias("_size")
     # Null-safe text key, so that equal keys can share one shuffle.
     key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("_key")
     sizes = docs.groupBy(key).agg(F.sum(size).alias("source_size"), F.count(F.lit(1)).alias("_n"))
@@ -65,18 +66,19 @@ def mix_sources(docs: DataFrame, sources: DataFrame, max_epochs: float = 3.0, se
     plan = (water_fill(known, max_epochs).drop("weight")
             .withColumn("_whole", F.floor(epochs)).withColumn("_share", epochs - F.floor(epochs)))
 
-    row_hash = F.xxhash64(F.lit(seed), *[F.col(c) for c in ("doc_id", "size") if c in docs.columns])
+    place = F.xxhash64(F.lit(seed), *[F.col(c) for c in ("doc_id", "size") if c in docs.columns])
     group = Window.partitionBy("_key", "_group")
-    placed = (docs.select(key, *names).join(plan, "_key").withColumn("_hash", row_hash)
+    # The row travels as one value, so its columns cannot clash with those used here.
+    placed = (docs.select(key, size, place.alias("_hash"), F.struct("*").alias("_row")).join(plan, "_key")
               .withColumn("_group", F.pmod("_hash", F.ceil(F.col("_n") / _GROUP)))
-              .withColumn("_position", F.row_number().over(group.orderBy("size", "_hash"))))
+              .withColumn("_position", F.row_number().over(group.orderBy("_size", "_hash"))))
     position, share = F.col("_position"), F.col("_share")
-    taken = F.array(*[F.sum(size * _picked(position, share, i / phases)) for i in range(phases)])
+    taken = F.array(*[F.sum(F.col("_size") * _picked(position, share, i / phases)) for i in range(phases)])
     misses = F.transform("_taken", lambda x: F.abs(x - F.col("_wanted")))
     best = (placed.groupBy("_key", "_group")
-            .agg(taken.alias("_taken"), F.sum(size * share).alias("_wanted"))
+            .agg(taken.alias("_taken"), F.sum(F.col("_size") * share).alias("_wanted"))
             .select("_key", "_group",
                     ((F.array_position(misses, F.array_min(misses)) - 1) / phases).alias("_phase")))
     extra = _picked(position, share, F.col("_phase"))
     return placed.join(best, ["_key", "_group"]).select(
-        *names, "source_size", "target", (F.col("_whole") + extra).cast("int").alias("repeats"))
+        "_row.*", "source_size", "target", (F.col("_whole") + extra).cast("int").alias("repeats"))

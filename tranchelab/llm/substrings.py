@@ -104,9 +104,8 @@ def remove_repeats(docs: DataFrame, size: int = 20) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names = batch.schema.names
-            column = batch.column(names.index("text"))
-            originals, kept, n_words, n_removed = batch.column(names.index("_originals")), [], [], []
+            column, originals = batch.column(0), batch.column(1)
+            kept, n_words, n_removed = [], [], []
             for start, stop, data, bounds in text_chunks(column):
                 words, at, _ = candidates(data, bounds)
                 first = words.first()
@@ -134,16 +133,20 @@ def remove_repeats(docs: DataFrame, size: int = 20) -> DataFrame:
             text = pa.concat_arrays(kept).cast(pa.string()) if kept else pa.array([], pa.string())
             if column.null_count:
                 text = pa.compute.if_else(column.is_valid(), text, None)
-            columns = [text if n == "text" else c for n, c in zip(names, batch.columns) if n != "_originals"]
             counts = [pa.array(np.concatenate([np.zeros(0, np.int64), *x]).astype(np.int64)) for x in (n_words, n_removed)]
-            yield pa.RecordBatch.from_arrays([*columns, *counts],
-                                             names=[*(n for n in names if n != "_originals"), "n_words", "n_removed"])
+            yield pa.RecordBatch.from_arrays([text, *counts, batch.column(2)],
+                                             names=["text", "n_words", "n_removed", "row"])
 
     docs = docs.drop("n_words", "n_removed")
     earliest = (docs.select(place.alias("place"), F.col("text").cast("string"))
                 .mapInArrow(look_up, "window long, place long, at int")
                 .groupBy("window").agg(F.min(F.struct("place", "at")).alias("first"))
                 .groupBy(F.col("first.place").alias("_place")).agg(F.collect_list("first.at").alias("_originals")))
-    schema = docs.select("*", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema
-    return (docs.withColumn("_place", place).join(earliest, "_place", "left").drop("_place")
-            .mapInArrow(cut, schema))
+    # The row travels as one value, so its columns cannot clash with those used here.
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"], F.lit(0).alias("text"))
+    rows = docs.select(place.alias("_place"), F.col("text").cast("string").alias("text"), row.alias("row"))
+    kind = rows.schema["row"].dataType.simpleString()
+    return (rows.join(earliest, "_place", "left").select("text", "_originals", "row")
+            .mapInArrow(cut, f"text string, n_words long, n_removed long, row {kind}")
+            .select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns],
+                    "n_words", "n_removed"))
