@@ -43,28 +43,18 @@ def test_odd_rows(spark, odd_folder, mod, query, sql):
     assert_same(getattr(mod, query)(spark, odd_folder), sql, odd_folder)
 
 
-def test_backfill_equals_the_quote_job_sql_iterated(spark, odd_folder, tmp_path):
+def test_backfill_equals_the_quote_job_day_by_day(spark, odd_folder, tmp_path):
     import datetime as dt
-    from compare import bag, duck
+    from compare import bag
     from tranchelab.plans import quote_job
     from tranchelab.sources.tables import Tables
     first, last = dt.date(2026, 4, 8), dt.date(2026, 4, 13)
     t = Tables(spark, odd_folder)
-    got = quote_job.backfill_color_history(t, t.color_history, str(tmp_path / "bf"), first, last)
-    con = duck(odd_folder)
-    con.execute("CREATE TABLE hist AS SELECT * FROM color_history")
+    root = str(tmp_path / "bf")
+    # An earlier run over fewer days and with another limit must leave no trace.
+    quote_job.backfill_color_history(t, t.color_history, root, dt.date(2026, 4, 9), dt.date(2026, 4, 9), keep=1)
+    got = quote_job.backfill_color_history(t, t.color_history, root, first, last)
+    history = t.color_history
     for day in quote_job.business_days(first, last):
-        sql = (quote_queries.COLOR_JOB_SQL
-               .replace("TIMESTAMP '2026-04-03 00:00:00'",
-                        f"TIMESTAMP '{day - dt.timedelta(days=7)} 00:00:00'")
-               .replace("TIMESTAMP '2026-04-11 00:00:00'",
-                        f"TIMESTAMP '{day + dt.timedelta(days=1)} 00:00:00'")
-               .replace("DATE '2026-04-10'", f"DATE '{day}'")
-               .replace("color_history", "hist"))
-        con.execute(f"CREATE TABLE hist_next AS {sql}")
-        con.execute("DROP TABLE hist")
-        con.execute("ALTER TABLE hist_next RENAME TO hist")
-    rel = con.sql("SELECT * FROM hist")
-    idx = [rel.columns.index(c) for c in got.columns]
-    want = bag(tuple(r[i] for i in idx) for r in rel.fetchall())
-    assert bag(tuple(r) for r in got.collect()) == want
+        history = quote_job.color_job(t, history, str(tmp_path / "single"), day.isoformat(), as_of=day)
+    assert bag(tuple(r) for r in got.collect()) == bag(tuple(r) for r in history.select(got.columns).collect())

@@ -128,6 +128,13 @@ def test_closure_follows_edges_forward_and_stops_on_cycles(spark):
     assert got == ["A", "B", "C"]
 
 
+def test_closure_follows_long_chains(spark):
+    edges = spark.createDataFrame([(f"n{i}", f"n{i + 1}", "CUSIP") for i in range(100)],
+                                  "orig_id string, duplicate_id string, duplicate_type string")
+    roots = spark.createDataFrame([("n0",)], "root string")
+    assert identifiers.identifier_closure(roots, edges).count() == 100
+
+
 def test_closure_matches_breadth_first_search(spark):
     import random
     rng = random.Random(7)

@@ -54,9 +54,22 @@ def test_snapshot_rewrite_leaves_one_copy(spark, tmp_path):
     snapshots.write_history_snapshot(h, root, "r1")
     assert snapshots.read_history_snapshot(spark, root, "r1").count() == 2
     assert snapshots.complete_runs(spark, root) == ["r1"]
-    with pytest.raises(ValueError):
-        snapshots.write_history_snapshot(h, root, "r1",
-                                         source_path=snapshots.snapshot_path(root, "r1"))
+    own = snapshots.snapshot_path(root, "r1")
+    for spelling in (own, f"{own}/", f"file:{own}", f"file://{own}"):
+        with pytest.raises(ValueError):
+            snapshots.write_history_snapshot(h, root, "r1", source_path=spelling)
+    assert snapshots.read_history_snapshot(spark, root, "r1").count() == 2
+
+
+def test_failed_rewrite_keeps_the_snapshot(spark, tmp_path):
+    from pyspark.sql import functions as F
+    h = tricky_history(spark)
+    root = str(tmp_path / "snaps")
+    snapshots.write_history_snapshot(h, root, "r1")
+    broken = h.withColumn("px", F.raise_error(F.lit("stopped")).cast("double"))
+    with pytest.raises(Exception, match="stopped"):
+        snapshots.write_history_snapshot(broken, root, "r1")
+    assert snapshots.read_history_snapshot(spark, root, "r1").count() == 2
 
 
 def test_incomplete_snapshot_is_not_read(spark, tmp_path):
@@ -72,7 +85,16 @@ def test_write_result_replaces(spark, tmp_path, small_folder):
     for fmt in ("parquet", "csv"):
         snapshots.write_result(snap, path, fmt)
         snapshots.write_result(snap, path, fmt)
-        assert snapshots.read_result(spark, path, schemas.PRICES, fmt).count() == snap.count()
+        back = snapshots.read_result(spark, path, schemas.PRICES, fmt)
+        assert sorted(map(str, back.collect())) == sorted(map(str, snap.select(back.columns).collect()))
+
+
+def test_write_result_keeps_white_space(spark, tmp_path):
+    df = spark.createDataFrame([("\t123 ",), (' a "b"\n',)], "text string")
+    for fmt in ("parquet", "csv"):
+        snapshots.write_result(df, str(tmp_path / fmt), fmt)
+        back = snapshots.read_result(spark, str(tmp_path / fmt), df.schema, fmt)
+        assert sorted(r.text for r in back.collect()) == sorted(r.text for r in df.collect())
 
 
 def test_ingest_is_idempotent(spark, tmp_path, odd_folder):
@@ -112,3 +134,12 @@ def test_published_reference_tables_read_like_inputs(spark, tmp_path, odd_folder
     for name in reference_data.CHECKS:
         assert published.read(name).count() == counts[(name, "published")]
         assert counts[(name, "rows_in")] >= counts[(name, "published")]
+
+
+def test_securities_of_any_id_type_are_published(spark, small_folder):
+    from pyspark.sql import functions as F
+    from tranchelab.sources import reference_data
+    master = Tables(spark, small_folder).security_master.limit(3).withColumn("sec_id_type", F.lit("BBGID"))
+    assert reference_data.check_security_master(master).columns
+    from tranchelab.operators.universe import eligible_securities
+    assert eligible_securities(master).count() <= 3

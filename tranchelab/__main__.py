@@ -20,10 +20,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tranchelab import schemas
 from tranchelab.plans import model_job, quote_job, sheet_job
 from tranchelab.session import build_session
-from tranchelab.sources import ingest, reference_data
+from tranchelab.sources import ingest, reference_data, snapshots
 from tranchelab.sources.tables import Tables
 
 
@@ -35,7 +34,7 @@ def _session() -> SparkSession:
 def _history(spark: SparkSession, t: Tables, path: str | None):
     if path is None:
         return t.color_history, t.path("color_history")
-    return spark.read.schema(schemas.COLOR_HISTORY).parquet(path), path
+    return snapshots.read_snapshot(spark, path), path
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -74,7 +73,7 @@ def main(argv: list[str] | None = None) -> int:
                             lag_days=args.lag_days, keep=args.keep, history_path=path)
     elif args.job == "backfill":
         quote_job.backfill_color_history(t, t.color_history, args.out, args.first, args.last,
-                                         args.lag_days, args.keep)
+                                         args.lag_days, args.keep, start_path=t.path("color_history"))
     elif args.job == "sheet":
         history, _ = _history(spark, t, args.history)
         sheet_job.pricing_sheet_job(t, args.out, history, args.batch, args.market_date,

@@ -139,15 +139,14 @@ def stale_colors(securities: DataFrame, history: DataFrame, as_of, max_business_
     """Securities whose latest stored color is more than ``max_business_days``
     business days before ``as_of``, or that have none.
 
-    One row per distinct id of ``securities``: last_run_date (null when the
-    history has no row), business_days (Monday to Friday after the last run
-    up to as_of) and stale.
+    One row per such id of ``securities``: last_run_date (null when the
+    history has no row) and business_days (Monday to Friday after the last
+    run up to as_of).  Colors after ``as_of`` do not count.
     """
-    last = history.groupBy("cusip").agg(F.max("run_date").alias("last_run_date"))
+    last = history.where(F.col("run_date") <= F.lit(_day(as_of))).groupBy("cusip").agg(F.max("run_date").alias("last_run_date"))
     ids = securities.select(F.col(id_column).alias("sec_id")).distinct()
     day = F.lit(_day(as_of))
     gap = business_day_number(day) - business_day_number("last_run_date")
     return (ids.join(last, F.col("cusip") == F.col("sec_id"), "left").drop("cusip")
             .withColumn("business_days", gap.cast("int"))
-            .withColumn("stale", F.col("last_run_date").isNull()
-                        | (F.col("business_days") > max_business_days)))
+            .where(F.col("last_run_date").isNull() | (F.col("business_days") > max_business_days)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,12 +12,7 @@ from tranchelab.session import checkpoint_root
 from tranchelab.operators.universe import attribute_of
 
 
-class ClosureDepthError(RuntimeError):
-    """Raised when alias chains are deeper than the allowed number of hops."""
-
-
-def identifier_closure(roots: DataFrame, id_mappings: DataFrame,
-                       max_hops: int = 64) -> DataFrame:
+def identifier_closure(roots: DataFrame, id_mappings: DataFrame) -> DataFrame:
     """Every id reachable from each root along directed alias edges.
 
     ``roots`` has a ``root`` column.  Output rows are distinct
@@ -29,8 +26,8 @@ def identifier_closure(roots: DataFrame, id_mappings: DataFrame,
     visited nodes.  Each hop's result is a reliable checkpoint in
     ``spark.checkpoint.dir`` (a hop's plan is a join of checkpointed inputs,
     so recomputing it for the checkpoint write is cheap); the plan stays
-    small and a lost executor re-reads one hop only.  More
-    than ``max_hops`` hops raise instead of returning a partial result.
+    small and a lost executor re-reads one hop only.  The search ends when a hop
+    finds nothing new, however long the chains are.
     """
     edges = (id_mappings
              .select(F.col("orig_id").alias("node"), F.col("duplicate_id").alias("id"),
@@ -43,7 +40,7 @@ def identifier_closure(roots: DataFrame, id_mappings: DataFrame,
                 .withColumn("node", F.col("root"))).checkpoint()
     seen = frontier
     found_parts = []
-    for _ in range(max_hops):
+    while True:
         found = (frontier.join(edges, "node")
                  .select("root", "id", "id_type").dropDuplicates()).checkpoint()
         found_parts.append(found)
@@ -53,13 +50,13 @@ def identifier_closure(roots: DataFrame, id_mappings: DataFrame,
         nodes = found.select("root", F.col("id").alias("node")).distinct()
         fresh = nodes.join(seen, ["root", "node"], "left_anti")
         if fresh.isEmpty():
-            result = found_parts[0]
-            for part in found_parts[1:]:
-                result = result.unionByName(part)
-            return result.dropDuplicates()
+            return reduce(DataFrame.unionByName, found_parts).dropDuplicates()
         seen = seen.unionByName(found.select("root", F.col("id").alias("node")))
+        if len(found_parts) % 8 == 0:
+            # Long chains: join the hops so far, so that plans stay small.
+            seen = seen.distinct().checkpoint()
+            found_parts = [reduce(DataFrame.unionByName, found_parts).distinct().checkpoint()]
         frontier = fresh
-    raise ClosureDepthError(f"alias chains exceed {max_hops} hops")
 
 
 def union_self_ids(closure: DataFrame, universe: DataFrame) -> DataFrame:

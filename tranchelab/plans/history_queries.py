@@ -134,23 +134,19 @@ COLOR_CHANGES_SQL = f"""WITH {SHEET_CTES}
 SELECT sec_id, new_bid_price AS current_px, last_color AS previous_px,
        new_bid_price - last_color AS change, quote_date AS current_date,
        last_date AS previous_date, quote_date - last_date AS days_apart
-FROM attached"""
+FROM attached""".replace("run_date IS NULL OR run_date <> DATE", "run_date < DATE")
 
 STALE_COLORS_SQL = f"""WITH {SNAPSHOT_CTE},
-last AS (SELECT cusip, MAX(run_date) AS last_run_date FROM color_history GROUP BY cusip),
-ids AS (SELECT DISTINCT sec_id FROM snap),
-numbered AS (
+last AS (SELECT cusip, MAX(run_date) AS last_run_date FROM color_history
+         WHERE run_date <= DATE '2026-04-10' GROUP BY cusip),
+aged AS (
     SELECT i.sec_id, l.last_run_date,
-           datediff('day', DATE '1970-01-04', DATE '2026-04-10') AS n_asof,
-           datediff('day', DATE '1970-01-04', l.last_run_date) AS n_last
-    FROM ids i LEFT JOIN last l ON l.cusip = i.sec_id)
-SELECT sec_id, last_run_date,
-       CAST((floor(n_asof / 7) * 5 + least(((n_asof % 7) + 7) % 7, 5))
-            - (floor(n_last / 7) * 5 + least(((n_last % 7) + 7) % 7, 5)) AS INTEGER) AS business_days,
-       last_run_date IS NULL
-       OR (floor(n_asof / 7) * 5 + least(((n_asof % 7) + 7) % 7, 5))
-          - (floor(n_last / 7) * 5 + least(((n_last % 7) + 7) % 7, 5)) > 5 AS stale
-FROM numbered"""
+           CASE WHEN l.last_run_date IS NOT NULL THEN
+               (SELECT COUNT(*) FROM range(l.last_run_date + 1, DATE '2026-04-11', INTERVAL 1 DAY) d(day)
+                WHERE isodow(d.day) < 6) END AS business_days
+    FROM (SELECT DISTINCT sec_id FROM snap) i LEFT JOIN last l ON l.cusip = i.sec_id)
+SELECT sec_id, last_run_date, CAST(business_days AS INTEGER) AS business_days
+FROM aged WHERE last_run_date IS NULL OR business_days > 5"""
 
 PRICING_SHEET_JOB_SQL = f"WITH {SHEET_CTES} SELECT * FROM sheet"
 
@@ -208,7 +204,7 @@ def conform_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_history_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The history stored as the snapshot of run 2026-04-10 and read back."""
-    root = output_folder(spark, "history-snapshots", folder)
+    root = output_folder(spark, "history-snapshots")
     snapshots.write_history_snapshot(Tables(spark, folder).color_history, root, "2026-04-10")
     return snapshots.read_history_snapshot(spark, root, "2026-04-10")
 
@@ -272,7 +268,7 @@ def write_result(spark: SparkSession, folder: str) -> DataFrame:
     """The price snapshot written as a result folder (replacing it) and read back."""
     t = Tables(spark, folder)
     snap = sheet_job.snapshot(t)
-    path = output_folder(spark, "price-snapshot-result", folder)
+    path = output_folder(spark, "price-snapshot-result")
     snapshots.write_result(snap, path, "parquet")
     return snapshots.read_result(spark, path, snap.schema, "parquet")
 
@@ -280,12 +276,13 @@ def write_result(spark: SparkSession, folder: str) -> DataFrame:
 def pricing_sheet_job(spark: SparkSession, folder: str) -> DataFrame:
     """The whole sheet job with the standard parameters, written and read back."""
     t = Tables(spark, folder)
-    return sheet_job.pricing_sheet_job(t, output_folder(spark, "pricing-sheet", folder))
+    return sheet_job.pricing_sheet_job(t, output_folder(spark, "pricing-sheet"))
 
 
 def color_changes(spark: SparkSession, folder: str) -> DataFrame:
     """For each priced security, its current stored color against the previous one."""
-    a = _attached(Tables(spark, folder))
+    t = Tables(spark, folder)
+    a = sheet_job.sheet_colors(sheet_job.snapshot(t), t.color_history, strict=True)
     return a.select(
         "sec_id", F.col("new_bid_price").alias("current_px"),
         F.col("last_color").alias("previous_px"),

@@ -26,12 +26,12 @@ def ingest_dealer_quotes(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns every landed row (stored and quarantined) read back.
     """
-    root = output_folder(spark, "landed-quotes", folder)
+    root = output_folder(spark, "landed-quotes")
     stored, quarantine = ingest.ingest_dealer_quotes(Tables(spark, folder).dealer_quotes, root)
     return ingest.read_landed(spark, stored).unionByName(ingest.read_landed(spark, quarantine))
 
 
 def load_reference_data(spark: SparkSession, folder: str) -> DataFrame:
     """Validate and publish the reference tables; per-table counts of each finding."""
-    root = output_folder(spark, "reference-data", folder)
+    root = output_folder(spark, "reference-data")
     return reference_data.publish_reference_data(Tables(spark, folder), root)

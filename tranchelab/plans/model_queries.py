@@ -191,15 +191,15 @@ def fit_adaboost(spark: SparkSession, folder: str) -> DataFrame:
 def margin_model_job(spark: SparkSession, folder: str) -> DataFrame:
     """The whole model job over the written standard sheet; scores written and read back."""
     t = Tables(spark, folder)
-    sheet = sheet_job.pricing_sheet_job(t, output_folder(spark, "pricing-sheet", folder))
-    return model_job.margin_model_job(sheet, t.dm_marks, output_folder(spark, "margin-model", folder),
+    sheet = sheet_job.pricing_sheet_job(t, output_folder(spark, "pricing-sheet"))
+    return model_job.margin_model_job(sheet, t.dm_marks, output_folder(spark, "margin-model"),
                                       SHEET_DATE)
 
 
 def model_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Per sector and model, the error of the suggestions on marked rows that did not train."""
     t = Tables(spark, folder)
-    sheet = sheet_job.pricing_sheet_job(t, output_folder(spark, "pricing-sheet", folder))
+    sheet = sheet_job.pricing_sheet_job(t, output_folder(spark, "pricing-sheet"))
     frame = model_job.prepared_frame(sheet, t.dm_marks, SHEET_DATE)
     scored = materialize(model_job.score_all(frame), "backtest-scores")
     return model_job.backtest(scored)

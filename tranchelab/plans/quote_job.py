@@ -142,28 +142,24 @@ def business_days(first, last) -> list[dt.date]:
 
 def backfill_color_history(t: Tables, start_history: DataFrame, out_root: str, first, last,
                            lag_days: int = LAG_DAYS, keep: int = KEEP,
-                           quotes_df: DataFrame | None = None) -> DataFrame:
+                           quotes_df: DataFrame | None = None,
+                           start_path: str | None = None) -> DataFrame:
     """Replay the quote job for each business day from ``first`` to ``last``.
 
     Day d reads the history snapshot written for the previous replayed day
     (the start snapshot for the first day) and writes its own snapshot
-    ``run_id=<d>``.  A restart skips the days whose snapshot is already
-    complete and resumes from the last of them.  The universe, attributes
-    and alias rows are built once and shared by every replayed day.  With
+    ``run_id=<d>``.  Every day is replayed on every run, because a stored day
+    may rest on other inputs, settings or earlier days.  ``start_path`` is
+    where ``start_history`` was read, so that no day overwrites it.  The
+    universe, attributes and alias rows are built once and shared.  With
     ``quotes_df`` from the landed store, each day reads only its window's
     partitions.
     """
-    spark = start_history.sparkSession
     days = business_days(first, last)
     reference = Reference.stored(t)
-    done = set(snapshots.complete_runs(spark, f"{out_root}/history"))
-    history, history_path = start_history, None
+    history, history_path = start_history, start_path
     for day in days:
         run_id = day.isoformat()
-        if run_id in done:
-            history = snapshots.read_history_snapshot(spark, f"{out_root}/history", run_id)
-            history_path = snapshots.snapshot_path(f"{out_root}/history", run_id)
-            continue
         history = color_job(t, history, out_root, run_id, as_of=day, lag_days=lag_days,
                             keep=keep, history_path=history_path, quotes_df=quotes_df,
                             reference=reference)

@@ -53,16 +53,6 @@ SELF_IDS_CTE = """self_ids AS (
 
 TICKER_RE = "^([A-Za-z0-9]+) ([A-Za-z0-9-]+) ([A-Za-z0-9-]+)$"
 
-ALIASES_CTE = f"""aliases AS (
-    SELECT DISTINCT s.root, COALESCE(s.cusip, b.cusip) AS cusip, COALESCE(s.isin, b.isin) AS isin,
-           NULLIF(regexp_extract(t.field_value, '{TICKER_RE}', 1), '') AS shelf,
-           NULLIF(regexp_extract(t.field_value, '{TICKER_RE}', 2), '') AS series,
-           NULLIF(regexp_extract(t.field_value, '{TICKER_RE}', 3), '') AS "class"
-    FROM self_ids s
-    LEFT JOIN bond_info b ON b.cusip = s.root
-    LEFT JOIN (SELECT sec_id, field_value FROM attached WHERE field_name = 'MkTicker') t
-           ON t.sec_id = s.root)"""
-
 PRIORITY_CASE = """CASE bias WHEN 'TRADE' THEN 1 WHEN 'TRADE CONFIRM' THEN 1 WHEN 'BWIC COVER' THEN 2
         WHEN 'BID' THEN 3 WHEN 'MARKET' THEN 3 WHEN 'BUYER' THEN 3 WHEN 'BWIC REO' THEN 5
         WHEN 'BWIC TALK' THEN 5 WHEN 'BWIC' THEN 5 WHEN 'OFFER' THEN 6 WHEN 'VALUATION' THEN 7
@@ -72,54 +62,6 @@ RANK_CASE = """CASE nb WHEN 'TRADE CONFIRM' THEN 1 WHEN 'BWIC COVER' THEN 2 WHEN
         WHEN 'BID' THEN 3 WHEN 'COLOR' THEN 3 WHEN 'OFFER' THEN 4 WHEN 'BWIC TALK' THEN 5
         WHEN 'VALUATION' THEN 6 END"""
 
-CANDIDATES_CTE = """win AS (
-    SELECT * FROM dealer_quotes
-    WHERE ts >= TIMESTAMP '2026-04-03 00:00:00' AND ts <= TIMESTAMP '2026-04-11 00:00:00'),
-usable AS (
-    SELECT * FROM win
-    WHERE owner IS NOT NULL AND owner <> 'DEMO' AND contributor IS NOT NULL
-      AND (price_bid IS NOT NULL OR price_ask IS NOT NULL)
-      AND contributor NOT IN (SELECT contributor FROM contributors
-                              WHERE status = 'blocked' AND contributor IS NOT NULL)),
-prepared AS (
-    SELECT quote_id, message_id, ts, contributor, cusip, isin, shelf, series, "class",
-           confidence, price_bid, price_ask,
-           COALESCE(bias, CASE WHEN price_bid IS NOT NULL THEN 'BID' ELSE 'OFFER' END) AS bias,
-           contributor IN (SELECT contributor FROM contributors
-                           WHERE status = 'tainted' AND contributor IS NOT NULL) AS tainted,
-           CAST(ts AS DATE) AS market_date,
-           COALESCE(price_bid, price_ask) AS price
-    FROM usable),
-cands AS (
-    SELECT p.*, a.root
-    FROM prepared p JOIN aliases a
-      ON p.cusip = a.cusip OR p.isin = a.isin
-         OR (p.shelf = a.shelf AND p.series = a.series AND p."class" = a."class"))"""
-
-STEPS_CTE = f"""w1 AS (
-    SELECT * FROM (
-        SELECT c.*, RANK() OVER (PARTITION BY root, market_date ORDER BY confidence DESC NULLS FIRST)
-                    + CASE WHEN tainted THEN 1 ELSE 0 END AS crank
-        FROM cands c)
-    WHERE crank = 1 OR confidence >= 8),
-w2 AS (
-    SELECT * FROM (
-        SELECT w.*, RANK() OVER (PARTITION BY root, market_date ORDER BY prio) AS brank
-        FROM (SELECT *, {PRIORITY_CASE} AS prio FROM w1) w)
-    WHERE brank = 1),
-w3 AS (
-    SELECT * FROM (
-        SELECT w.*, MEDIAN(price) OVER (PARTITION BY root, market_date) AS med FROM w2 w)
-    WHERE price = med),
-w4 AS (
-    SELECT * FROM (
-        SELECT w.*, ROW_NUMBER() OVER (PARTITION BY root, market_date ORDER BY ts, quote_id) AS rn
-        FROM w3 w)
-    WHERE rn = 1)"""
-
-BASE_CTES = ",\n".join([UNIVERSE_CTE, ATTACHED_CTE, CLOSURE_CTE, SELF_IDS_CTE, ALIASES_CTE])
-WINNER_CTES = ",\n".join([BASE_CTES, CANDIDATES_CTE, STEPS_CTE])
-
 PUBLISHED_CTE = f"""flags AS (
     SELECT w.*, u.sector,
            COALESCE(u.sector IN ('1.0_Mezz', '2.0_Mezz', '2.0_Senior')
@@ -141,29 +83,6 @@ published AS (
     FROM (SELECT a.*, CASE WHEN bias IN ('MARKET', 'BUYER') THEN 'BID' ELSE bias END AS nb
           FROM accepted a WHERE root IN (SELECT sec_id FROM usd)))"""
 
-PUBLISHED_CTES = ",\n".join([WINNER_CTES, PUBLISHED_CTE])
-
-BEST_COLOR_CTE = """best AS (
-    SELECT * EXCLUDE (rn) FROM (
-        SELECT p.*, ROW_NUMBER() OVER (PARTITION BY cusip ORDER BY rank ASC NULLS LAST,
-               quote_date DESC, px DESC, CAST(message_id AS BIGINT)) AS rn
-        FROM published p)
-    WHERE rn = 1)"""
-
-STALE_CTE = """depth AS (SELECT cusip, COUNT(*) AS n, MIN(seq) AS first_seq FROM color_history GROUP BY cusip),
-stale AS (
-    SELECT h.cusip, h.seq
-    FROM color_history h JOIN depth d ON d.cusip = h.cusip AND h.seq = d.first_seq
-    JOIN best b ON b.cusip = h.cusip
-    WHERE d.n >= 3 AND h.px = b.px AND h.rank = b.rank
-      AND (b.run_date = h.run_date OR b.run_date = h.run_date + INTERVAL 7 DAY)),
-remaining AS (
-    SELECT h.* FROM color_history h
-    WHERE NOT EXISTS (SELECT 1 FROM stale s WHERE s.cusip = h.cusip AND s.seq = h.seq))"""
-
-HISTORY_COLS = ("message_id, quote_date, comments, note_1, note_2, ticker, cusip, run_date, "
-                "price_level, bid, ask, price_level_2, px, bias, source, rank")
-
 # ---------------------------------------------------------------------------
 # The SQL statement of each query's result.
 
@@ -192,21 +111,6 @@ IDENTIFIER_CLOSURE_SQL = f"WITH RECURSIVE {UNIVERSE_CTE}, {CLOSURE_CTE} SELECT r
 UNION_SELF_IDS_SQL = (f"WITH RECURSIVE {UNIVERSE_CTE}, {CLOSURE_CTE}, {SELF_IDS_CTE} "
                       "SELECT root, cusip, isin FROM self_ids")
 
-SECURITY_ALIASES_SQL = f"WITH RECURSIVE {BASE_CTES} SELECT * FROM aliases"
-
-MATCH_QUOTES_SQL = f"""WITH RECURSIVE {BASE_CTES}
-SELECT q.quote_id, a.root, a.cusip AS alias_cusip, a.isin AS alias_isin, a.shelf AS alias_shelf,
-       a.series AS alias_series, a."class" AS alias_class
-FROM dealer_quotes q JOIN aliases a
-  ON q.cusip = a.cusip OR q.isin = a.isin
-     OR (q.shelf = a.shelf AND q.series = a.series AND q."class" = a."class")"""
-
-MATCH_QUOTES_DEDUPE_SQL = f"""WITH RECURSIVE {BASE_CTES}
-SELECT DISTINCT q.quote_id, a.root
-FROM dealer_quotes q JOIN aliases a
-  ON q.cusip = a.cusip OR q.isin = a.isin
-     OR (q.shelf = a.shelf AND q.series = a.series AND q."class" = a."class")"""
-
 QUOTES_IN_WINDOW_SQL = """SELECT * FROM dealer_quotes
 WHERE ts >= TIMESTAMP '2026-04-03 00:00:00' AND ts <= TIMESTAMP '2026-04-11 00:00:00'"""
 
@@ -224,66 +128,6 @@ PREPARE_QUOTES_SQL = """SELECT quote_id,
        COALESCE(price_bid, price_ask) AS price
 FROM dealer_quotes"""
 
-CONFIDENCE_FILTER_SQL = f"WITH RECURSIVE {WINNER_CTES} SELECT root, market_date, quote_id FROM w1"
-BEST_BIAS_FILTER_SQL = f"WITH RECURSIVE {WINNER_CTES} SELECT root, market_date, quote_id FROM w2"
-MEDIAN_PRICE_FILTER_SQL = f"WITH RECURSIVE {WINNER_CTES} SELECT root, market_date, quote_id FROM w3"
-MEDIAN_PRICE_FILTER_LOWER_SQL = f"""WITH RECURSIVE {WINNER_CTES}
-SELECT root, market_date, quote_id FROM (
-    SELECT w.*, quantile_disc(price, 0.5) OVER (PARTITION BY root, market_date) AS lower_med FROM w2 w)
-WHERE price = lower_med"""
-FIRST_QUOTE_OF_DAY_SQL = f"WITH RECURSIVE {WINNER_CTES} SELECT root, market_date, quote_id FROM w4"
-DAILY_WINNERS_SQL = f"""WITH RECURSIVE {WINNER_CTES}
-SELECT root, market_date, quote_id, message_id, ts, contributor, bias, confidence, price FROM w4"""
-
-ENRICH_COLORS_SQL = f"""WITH RECURSIVE {WINNER_CTES}
-SELECT w.root, w.market_date, w.quote_id,
-       COALESCE(r.field_value, '100') AS orig_best_rating, c.field_value AS currency,
-       COALESCE(w.shelf, '') || ' ' || COALESCE(w.series, '') || ' ' || COALESCE(w."class", '') AS ticker,
-       CASE WHEN w.bias IN ('MARKET', 'BUYER') THEN 'BID' ELSE w.bias END AS bias
-FROM w4 w
-LEFT JOIN (SELECT sec_id, field_value FROM attached WHERE field_name = 'OriginalBestRatingScore') r
-       ON r.sec_id = w.root
-LEFT JOIN (SELECT sec_id, field_value FROM attached WHERE field_name = 'Currency') c
-       ON c.sec_id = w.root"""
-
-FLAG_PRICE_OUTLIERS_SQL = f"""WITH RECURSIVE {PUBLISHED_CTES}
-SELECT root, market_date, quote_id, sector, price, rejected FROM flags"""
-
-ACCEPT_COLORS_SQL = f"""WITH RECURSIVE {PUBLISHED_CTES}
-SELECT root, market_date, quote_id FROM accepted"""
-
-ACCEPT_COLORS_PER_QUOTE_SQL = f"""WITH RECURSIVE {PUBLISHED_CTES}
-SELECT root, market_date, quote_id FROM flags WHERE NOT rejected"""
-
-DAILY_COLORS_SQL = f"WITH RECURSIVE {PUBLISHED_CTES} SELECT * FROM published"
-
-ORDER_COLORS_SQL = f"""WITH RECURSIVE {PUBLISHED_CTES}
-SELECT CAST(ROW_NUMBER() OVER (ORDER BY rank ASC NULLS LAST, quote_date DESC, px DESC,
-                               CAST(message_id AS BIGINT), cusip) AS INTEGER) AS position,
-       cusip, quote_date, rank, px, message_id
-FROM published"""
-
-BEST_COLOR_PER_SECURITY_SQL = f"WITH RECURSIVE {PUBLISHED_CTES}, {BEST_COLOR_CTE} SELECT * FROM best"
-
-DROP_STALE_HISTORY_SQL = (f"WITH RECURSIVE {PUBLISHED_CTES}, {BEST_COLOR_CTE}, {STALE_CTE} "
-                          "SELECT * FROM remaining")
-
-APPEND_HISTORY_SQL = f"""WITH RECURSIVE {PUBLISHED_CTES}, {BEST_COLOR_CTE}, {STALE_CTE}
-SELECT {HISTORY_COLS}, CAST(NULL AS INTEGER) AS seq, TRUE AS is_new FROM best
-UNION ALL
-SELECT {HISTORY_COLS}, seq, FALSE AS is_new FROM remaining"""
-
-COLOR_JOB_SQL = f"""WITH RECURSIVE {PUBLISHED_CTES}, {BEST_COLOR_CTE}, {STALE_CTE},
-merged AS (
-    SELECT {HISTORY_COLS}, CAST(NULL AS INTEGER) AS seq, TRUE AS is_new FROM best
-    UNION ALL
-    SELECT {HISTORY_COLS}, seq, FALSE AS is_new FROM remaining),
-numbered AS (
-    SELECT m.*, ROW_NUMBER() OVER (PARTITION BY cusip ORDER BY run_date DESC NULLS LAST,
-           rank ASC NULLS LAST, quote_date DESC NULLS LAST, is_new DESC, seq ASC NULLS LAST) AS rn
-    FROM merged m)
-SELECT {HISTORY_COLS}, CAST(rn - 1 AS INTEGER) AS seq FROM numbered WHERE rn <= 3"""
-
 PUBLISH_RANK_SQL = f"""SELECT bias, nb AS normalised, CAST({RANK_CASE} AS INTEGER) AS rank FROM (
     SELECT DISTINCT bias, CASE WHEN bias IN ('MARKET', 'BUYER') THEN 'BID' ELSE bias END AS nb
     FROM (SELECT COALESCE(bias, CASE WHEN price_bid IS NOT NULL THEN 'BID' ELSE 'OFFER' END) AS bias
@@ -297,41 +141,6 @@ FORMAT_TICKER_SQL = """SELECT quote_id,
        COALESCE(shelf, '') || ' ' || COALESCE(series, '') || ' ' || COALESCE("class", '') AS ticker
 FROM dealer_quotes"""
 
-QUOTE_COVERAGE_SQL = f"""WITH RECURSIVE {BASE_CTES},
-usable AS (
-    SELECT * FROM dealer_quotes
-    WHERE owner IS NOT NULL AND owner <> 'DEMO' AND contributor IS NOT NULL
-      AND (price_bid IS NOT NULL OR price_ask IS NOT NULL)
-      AND contributor NOT IN (SELECT contributor FROM contributors
-                              WHERE status = 'blocked' AND contributor IS NOT NULL)),
-matched AS (
-    SELECT DISTINCT q.quote_id FROM usable q JOIN aliases a
-      ON q.cusip = a.cusip OR q.isin = a.isin
-         OR (q.shelf = a.shelf AND q.series = a.series AND q."class" = a."class"))
-SELECT contributor, CAST(ts AS DATE) AS market_date, COUNT(*) AS quotes,
-       COUNT(m.quote_id) AS matched, COUNT(m.quote_id) / COUNT(*) AS matched_share
-FROM usable u LEFT JOIN matched m ON m.quote_id = u.quote_id
-GROUP BY contributor, CAST(ts AS DATE)"""
-
-WINNING_CONTRIBUTORS_SQL = f"""WITH RECURSIVE {WINNER_CTES},
-quoted AS (
-    SELECT contributor, COUNT(*) AS matched_quotes,
-           COUNT(DISTINCT (root, market_date)) AS days_quoted
-    FROM cands GROUP BY contributor),
-wins AS (SELECT contributor, COUNT(*) AS days_won FROM w4 GROUP BY contributor)
-SELECT q.contributor, q.matched_quotes, q.days_quoted, COALESCE(w.days_won, 0) AS days_won,
-       COALESCE(w.days_won, 0) / q.days_quoted AS win_share
-FROM quoted q LEFT JOIN wins w ON w.contributor = q.contributor"""
-
-SECTOR_COLOR_SUMMARY_SQL = f"""WITH RECURSIVE {PUBLISHED_CTES},
-sectored AS (
-    SELECT p.cusip, p.quote_date, p.px, u.sector,
-           p.px - LAG(p.px) OVER (PARTITION BY p.cusip ORDER BY p.quote_date) AS change
-    FROM published p JOIN universe u ON u.sec_id = p.cusip)
-SELECT sector, quote_date, COUNT(*) AS colors, MEDIAN(px) AS median_px,
-       MEDIAN(change) AS median_change
-FROM sectored GROUP BY sector, quote_date"""
-
 ID_AS_TEXT_SQL = "SELECT quote_id, CAST(message_id AS VARCHAR) AS message_text FROM dealer_quotes"
 
 
@@ -583,7 +392,7 @@ def id_as_text(spark: SparkSession, folder: str) -> DataFrame:
 def color_job(spark: SparkSession, folder: str) -> DataFrame:
     """The whole quote job for 2026-04-10; the new history snapshot read back."""
     t = Tables(spark, folder)
-    out = output_folder(spark, "color-job", folder)
+    out = output_folder(spark, "color-job")
     return job.color_job(t, t.color_history, out, job.AS_OF.isoformat(),
                                history_path=t.path("color_history"))
 
@@ -591,5 +400,5 @@ def color_job(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_color_history(spark: SparkSession, folder: str) -> DataFrame:
     """The history rebuilt by replaying the quote job on 2026-03-16 .. 2026-04-10."""
     t = Tables(spark, folder)
-    out = output_folder(spark, "backfill", folder)
+    out = output_folder(spark, "backfill")
     return job.backfill_color_history(t, t.color_history, out, "2026-03-16", "2026-04-10")

@@ -66,15 +66,9 @@ def work_folder(spark: SparkSession, name: str, unique: bool = False) -> str:
     return f"{root}/tranchelab/{leaf}"
 
 
-def output_folder(spark: SparkSession, job: str, source: str) -> str:
-    """A stable output folder for ``job`` run over the tables at ``source``.
-
-    The same job over the same source always gets the same folder, so a
-    rerun replaces its own earlier output; different sources never share one.
-    """
-    import hashlib
-    digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return work_folder(spark, f"{job}-{digest}")
+def output_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job``, so no run sees the output of another."""
+    return work_folder(spark, job, unique=True)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

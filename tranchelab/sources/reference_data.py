@@ -43,9 +43,9 @@ def _key_count(df: DataFrame, keys: list[str], name: str) -> DataFrame:
 
 def check_security_master(master: DataFrame) -> DataFrame:
     m = _key_count(master, ["sec_id"], "_n")
-    blocking = [("missing_key", F.col("sec_id").isNull() | F.col("sec_id_type").isNull()),
-                ("unknown_id_type", ~F.col("sec_id_type").isin(*ID_TYPES))]
-    warnings = [("bad_id_length", ~_id_length_ok("sec_id", "sec_id_type")),
+    blocking = [("missing_key", F.col("sec_id").isNull() | F.col("sec_id_type").isNull())]
+    warnings = [("unknown_id_type", ~F.col("sec_id_type").isin(*ID_TYPES)),
+                ("bad_id_length", ~_id_length_ok("sec_id", "sec_id_type")),
                 ("duplicate_sec_id", F.col("_n") > 1),
                 ("missing_sector", F.col("sector").isNull()),
                 ("nonstandard_status", ~F.col("status").isin("Approved", "Pending", "Inactive",
