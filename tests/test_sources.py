@@ -140,6 +140,6 @@ def test_securities_of_any_id_type_are_published(spark, small_folder):
     from pyspark.sql import functions as F
     from tranchelab.sources import reference_data
     master = Tables(spark, small_folder).security_master.limit(3).withColumn("sec_id_type", F.lit("BBGID"))
-    assert reference_data.check_security_master(master).columns
-    from tranchelab.operators.universe import eligible_securities
-    assert eligible_securities(master).count() <= 3
+    checked = reference_data.check_security_master(master)
+    assert checked.where(F.size("blocking") == 0).count() == 3
+    assert checked.where(F.array_contains("issues", "unknown_id_type")).count() == 3
