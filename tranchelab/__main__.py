@@ -3,6 +3,7 @@
     python -m tranchelab color     --tables DIR --out DIR [--history PATH] --as-of DATE [--lag-days 7] [--keep 3]
     python -m tranchelab backfill  --tables DIR --out DIR --first DATE --last DATE
     python -m tranchelab sheet     --tables DIR --out DIR [--history PATH] --market-date DATE [--batch NY_EOD] [--sectors A,B]
+                              [--columns name=field,name=field]
     python -m tranchelab model     --tables DIR --sheet DIR --out DIR [--sheet-date DATE]
     python -m tranchelab ingest    --tables DIR --out DIR
     python -m tranchelab reference --tables DIR --out DIR
@@ -60,6 +61,7 @@ def main(argv: list[str] | None = None) -> int:
             p.add_argument("--market-date", required=True)
             p.add_argument("--batch", default=sheet_job.BATCH)
             p.add_argument("--sectors", default=",".join(sheet_job.SECTORS))
+            p.add_argument("--columns", help="sheet columns as name=field or field, separated by commas")
         if name == "model":
             p.add_argument("--sheet", required=True)
             p.add_argument("--sheet-date")
@@ -76,8 +78,14 @@ def main(argv: list[str] | None = None) -> int:
                                          args.lag_days, args.keep, start_path=t.path("color_history"))
     elif args.job == "sheet":
         history, _ = _history(spark, t, args.history)
-        sheet_job.pricing_sheet_job(t, args.out, history, args.batch, args.market_date,
-                                    args.sectors.split(","))
+        choice = dict(history=history, batch=args.batch, market_date=args.market_date,
+                      sectors=args.sectors.split(","))
+        if args.columns:
+            pairs = [column.partition("=") for column in args.columns.split(",")]
+            fields = [(name, field or name) for name, _, field in pairs]
+            sheet_job.custom_sheet_job(t, args.out, fields, **choice)
+        else:
+            sheet_job.pricing_sheet_job(t, args.out, **choice)
     elif args.job == "model":
         sheet = spark.read.parquet(args.sheet)
         model_job.margin_model_job(sheet, t.dm_marks, args.out, args.sheet_date)

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tranchelab.functions import columns as C
 from tranchelab.operators.universe import attribute_of
-from tranchelab.operators.ordering import with_position
-from tranchelab.operators.quotes import group_median
+from tranchelab.operators.ordering import large_group_median, with_position
 from tranchelab import schemas
 
 # Sectors where a price outside the plausible band rejects a color.
@@ -187,7 +186,7 @@ def sector_color_summary(colors: DataFrame, universe: DataFrame) -> DataFrame:
             .withColumn("change", F.col("px") - F.lag("px").over(by_day)))
     keys = ["sector", "quote_date"]
     counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("colors"))
-    med_px = group_median(rows, keys, "px").withColumnRenamed("median", "median_px")
-    med_change = group_median(rows, keys, "change").withColumnRenamed("median", "median_change")
+    med_px = large_group_median(rows, keys, "px").withColumnRenamed("median", "median_px")
+    med_change = large_group_median(rows, keys, "change").withColumnRenamed("median", "median_change")
     return (counts.join(med_px, keys, "left").join(med_change, keys, "left")
             .select("sector", "quote_date", "colors", "median_px", "median_change"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tranchelab.functions import columns as C
+from tranchelab.operators.ordering import large_group_median
 
 MEDIAN_COLUMNS = [("wal", "med_wal"), ("floater_margin", "med_floater_margin"),
                   ("mvoc", "med_mvoc"), ("tier_num", "med_tier")]
@@ -38,8 +39,12 @@ def with_tier_number(sheet: DataFrame) -> DataFrame:
 
 def column_medians(sheet: DataFrame) -> DataFrame:
     """One row of exact, null-skipping medians of wal, floater_margin, mvoc and tier."""
-    s = with_tier_number(sheet)
-    return s.agg(*[F.median(c).alias(alias) for c, alias in MEDIAN_COLUMNS])
+    values = F.array(*[F.struct(F.lit(alias).alias("name"), F.col(c).cast("double").alias("value"))
+                       for c, alias in MEDIAN_COLUMNS])
+    long = with_tier_number(sheet).select(F.inline(values))
+    medians = large_group_median(long, ["name"], "value")
+    return medians.agg(*[F.max(F.when(F.col("name") == alias, F.col("median"))).alias(alias)
+                         for _, alias in MEDIAN_COLUMNS])
 
 
 def approx_column_medians(sheet: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -32,3 +32,35 @@ def with_position(df: DataFrame, order: list, name: str = "position") -> DataFra
     return (sorted_df.join(F.broadcast(offsets), "_part")
             .withColumn(name, F.col("_offset") + local + 1)
             .drop("_part", "_mono", "_offset"))
+
+
+def large_group_median(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Exact median of ``value`` per group, for groups of any size.
+
+    Nulls are skipped; an even count gives the mean of the two middle values;
+    groups without values have no row.  Equal values are counted first, the
+    counts are sorted over all partitions, and running totals locate each
+    group's middle, so neither a common value nor a large group gathers in
+    one task.
+    """
+    order = [*keys, value]
+    counts = df.where(F.col(value).isNotNull()).groupBy(*order).agg(F.count(F.lit(1)).alias("_n"))
+    counts = materialize(counts.orderBy(*order).withColumn("_part", F.spark_partition_id()), "median-counts")
+    offsets = counts.groupBy("_part").agg(F.sum("_n").alias("_cnt")).select(
+        "_part", F.coalesce(F.sum("_cnt").over(
+            Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    running = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    placed = (counts.withColumn("_last", F.sum("_n").over(running))
+              .join(F.broadcast(offsets), "_part")
+              .withColumn("_last", F.col("_last") + F.col("_offset")))
+    groups = placed.groupBy(*[F.col(k).alias(f"_same_{k}") for k in keys]).agg(
+        F.min(F.col("_last") - F.col("_n")).alias("_before"), F.sum("_n").alias("_total"))
+    same = [F.col(k).eqNullSafe(F.col(f"_same_{k}")) for k in keys]
+    low = F.col("_before") + F.floor((F.col("_total") + 1) / 2)
+    high = F.col("_before") + F.floor(F.col("_total") / 2) + 1
+
+    def at(place):
+        return F.max(F.when((F.col("_last") >= place) & (F.col("_last") - F.col("_n") < place), F.col(value)))
+
+    return (placed.join(groups, same).groupBy(*keys)
+            .agg(((at(low) + at(high)) / 2).alias("median")))

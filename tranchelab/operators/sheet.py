@@ -131,6 +131,9 @@ SHEET_COLUMNS = [
     "last_color", "last_bias", "last_date", "new_dm",
 ]
 
+# Every attribute by its stored name and by its column name.
+ATTRIBUTES = {name: entry for entry in PIVOT_SPEC + ALL_ATTRIBUTES_SPEC for name in entry[:2]}
+
 
 def _day(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
@@ -192,15 +195,15 @@ def enrich_prices(snapshot: DataFrame, indicative_info: DataFrame, instrument_id
 
     Only the snapshot's securities and the wanted attributes are pivoted:
     a semi join prunes the attribute rows before the aggregate.
+    ``attributes`` are (column, attribute) pairs; it may be empty.
     """
-    known = {col: (col, field, value) for col, field, value in ALL_ATTRIBUTES_SPEC + PIVOT_SPEC}
-    spec = [known[col] for col in dict.fromkeys(col for _, col in attributes)]
-    ids = snapshot.select("sec_id").distinct()
-    info = indicative_info.join(ids, "sec_id", "left_semi")
-    wide = pivot_attributes(info, spec, keep_all_ids=False)
-    wide = wide.select("sec_id", *[F.col(src).alias(dst) for dst, src in attributes])
     tickers = ticker_crosswalk(instrument_ids).withColumnRenamed("id", "sec_id")
-    return snapshot.join(wide, "sec_id", "left").join(tickers, "sec_id", "left")
+    if attributes:
+        spec = [(column, *ATTRIBUTES[name][1:]) for column, name in attributes]
+        ids = snapshot.select("sec_id").distinct()
+        info = indicative_info.join(ids, "sec_id", "left_semi")
+        snapshot = snapshot.join(pivot_attributes(info, spec, keep_all_ids=False), "sec_id", "left")
+    return snapshot.join(tickers, "sec_id", "left")
 
 
 def attach_colors(sheet: DataFrame, current: DataFrame, previous: DataFrame) -> DataFrame:

@@ -279,6 +279,25 @@ def pricing_sheet_job(spark: SparkSession, folder: str) -> DataFrame:
     return sheet_job.pricing_sheet_job(t, output_folder(spark, "pricing-sheet"))
 
 
+# The analysts' sheet: (column, field of the pricing sheet or stored attribute).
+ANALYST_SHEET = [
+    ("deal", "DealName"), ("tranche", "TrancheName"), ("sec_id", "sec_id"), ("sector", "sector"),
+    ("ticker", "ticker"), ("manager", "CollateralManager"), ("moodys", "CurrentMoodysRating"),
+    ("vintage", "Vintage"), ("call_date", "CallDate"), ("coupon", "Coupon"),
+    ("balance", "CurrentTrancheBalance"), ("ccc_percent", "PercentCCC"), ("warf", "MoodysWarfCurrent"),
+    ("oc_test", "OvercollaterizationTest"), ("oc_cushion", "OvercollaterizationTestCusion"),
+    ("second_lien", "SecondLienBalance"), ("below_70", "AssetContributedBalanceWithBelow70Price"),
+    ("price_bid", "price_bid"), ("price_ask", "price_ask"), ("new_bid_price", "new_bid_price"),
+    ("diff", "diff"), ("bias", "bias"), ("last_color", "last_color"), ("last_date", "last_date"),
+    ("new_dm", "new_dm"),
+]
+
+
+def custom_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """The sheet with the analysts' own choice of columns, written and read back."""
+    return sheet_job.custom_sheet_job(Tables(spark, folder), output_folder(spark, "custom-sheet"), ANALYST_SHEET)
+
+
 def color_changes(spark: SparkSession, folder: str) -> DataFrame:
     """For each priced security, its current stored color against the previous one."""
     t = Tables(spark, folder)

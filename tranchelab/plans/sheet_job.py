@@ -35,18 +35,55 @@ def sheet_colors(snap: DataFrame, history: DataFrame, market_date=MARKET_DATE,
     return sheet_ops.attach_colors(snap, cur, prev)
 
 
-def pricing_sheet(t: Tables, history: DataFrame | None = None, batch: str = BATCH,
-                  market_date=MARKET_DATE, sectors=SECTORS) -> DataFrame:
-    """The wide pricing sheet (not written); columns in ``SHEET_COLUMNS`` order."""
+def _priced(t: Tables, history: DataFrame | None, batch: str, market_date, sectors,
+            attributes) -> DataFrame:
     history = t.color_history if history is None else history
     snap = snapshot(t, batch, market_date, sectors)
-    wide = sheet_ops.enrich_prices(snap, t.indicative_info, t.instrument_ids)
+    wide = sheet_ops.enrich_prices(snap, t.indicative_info, t.instrument_ids, attributes)
     with_colors = sheet_colors(wide, history, market_date)
     priced = sheet_ops.price_difference(sheet_ops.implied_bid(with_colors))
-    priced = priced.withColumn("new_bid_price", F.col("implied_bid"))
+    return priced.withColumn("new_bid_price", F.col("implied_bid"))
+
+
+def pricing_sheet(t: Tables, history: DataFrame | None = None, batch: str = BATCH,
+                  market_date=MARKET_DATE, sectors=SECTORS) -> DataFrame:
+    """The wide pricing sheet (not written); columns in ``SHEET_COLUMNS`` order."""
+    priced = _priced(t, history, batch, market_date, sectors, sheet_ops.SHEET_ATTRIBUTES)
     return priced.select(*sheet_ops.SHEET_COLUMNS)
 
 
+def custom_sheet(t: Tables, fields: list[tuple[str, str]], history: DataFrame | None = None,
+                 batch: str = BATCH, market_date=MARKET_DATE, sectors=SECTORS) -> DataFrame:
+    """The pricing sheet with the caller's own columns, in the caller's order.
+
+    ``fields`` are (name, field) pairs; a field is a column of the pricing
+    sheet or any attribute in ``sheet_ops.ATTRIBUTES``.  Only the chosen
+    attributes are read.  The rows are those of the pricing sheet whatever is
+    chosen; an attribute without stored values is null.  Unknown fields and
+    repeated names raise a ValueError.
+    """
+    named = dict(sheet_ops.SHEET_ATTRIBUTES)
+    plain = set(sheet_ops.SHEET_COLUMNS) - set(named)
+    wanted = [field for _, field in fields if field not in plain]
+    unknown = [field for field in wanted if named.get(field, field) not in sheet_ops.ATTRIBUTES]
+    if unknown:
+        raise ValueError(f"unknown sheet fields: {', '.join(unknown)}")
+    if len({name.lower() for name, _ in fields}) < len(fields):
+        raise ValueError("two sheet columns have the same name")
+    columns = {field: f"attribute_{i}" for i, field in enumerate(dict.fromkeys(wanted))}
+    priced = _priced(t, history, batch, market_date, sectors,
+                     [(column, named.get(field, field)) for field, column in columns.items()])
+    return priced.select(*[F.col(columns.get(field, field)).alias(name) for name, field in fields])
+
+
+def custom_sheet_job(t: Tables, out_path: str, fields: list[tuple[str, str]], fmt: str = "parquet",
+                     **choice) -> DataFrame:
+    """Replace the folder ``out_path`` with a ``custom_sheet`` and return it read back."""
+    sheet = custom_sheet(t, fields, **choice)
+    snapshots.write_result(sheet, out_path, fmt)
+    return snapshots.read_result(t.spark, out_path, sheet.schema, fmt)
+
+
 def pricing_sheet_job(t: Tables, out_path: str, history: DataFrame | None = None,
                       batch: str = BATCH, market_date=MARKET_DATE, sectors=SECTORS,
                       fmt: str = "parquet", wanted: list[str] | None = None,
