@@ -30,6 +30,8 @@ from tranchelab.session import materialize
 KNOWN_SHINGLES = 1_000_000
 # Documents of a block, and the ids that may be broadcast to pick texts.
 BLOCK, BROADCAST_IDS = 64, 2_000_000
+# Shingles that a task sorts at a time, which bounds its temporary arrays.
+HELD_SHINGLES = 1_000_000
 # Shingles are counted by the first _BUCKET_BITS + 32 bits of their hash.
 _BUCKET_BITS = 10
 
@@ -75,7 +77,7 @@ def _shingle_counts(docs: DataFrame, size: int) -> DataFrame:
             for found in _shingle_sets(batch.column(0), size):
                 held.append(found)
                 n += len(found)
-                if n > 4_000_000:
+                if n > HELD_SHINGLES:
                     yield rows(held)
                     held, n = [], 0
         if n:
@@ -96,17 +98,28 @@ def _shingle_counts(docs: DataFrame, size: int) -> DataFrame:
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """Size of the intersection of every two sets."""
-    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    _, column, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets])
+    values = np.concatenate(sets)
+    total = np.zeros((len(sets), len(sets)))
+    parts = len(values) // HELD_SHINGLES + 1
+    for part in range(parts):
+        own = slice(None) if parts == 1 else values % parts == part
+        total += _shared(values[own], row[own], len(sets))
+    return total
+
+
+def _shared(values: np.ndarray, row: np.ndarray, n_rows: int) -> np.ndarray:
+    """Number of values that every two rows have in common."""
+    _, column, n = np.unique(values, return_inverse=True, return_counts=True)
     shared = n > 1
     row, column = row[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    total = np.zeros((len(sets), len(sets)))
+    total = np.zeros((n_rows, n_rows))
     width = 1 << 15
     for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
         a, b = np.searchsorted(column, [start, start + width])
-        part = np.zeros((len(sets), width), np.float32)
+        part = np.zeros((n_rows, width), np.float32)
         part[row[a:b], column[a:b] - start] = 1
         total += part @ part.T
     return total
@@ -193,8 +206,10 @@ def jaccard_components(docs: DataFrame, percent: int = 85, size: int = 4) -> Dat
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array([s.tobytes() for s in _shingle_sets(batch.column(1), size)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), found], names=["doc_id", "shingles"])
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                found = pa.array([s.tobytes() for s in _shingle_sets(part.column(1), size)], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column(0), found], names=["doc_id", "shingles"])
 
     ids = members.select("doc_id")
     if members.count() <= BROADCAST_IDS:

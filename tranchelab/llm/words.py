@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes handled at a time; bounds the temporary arrays (about 40 bytes each).
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
