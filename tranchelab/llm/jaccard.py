@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tranchelab.llm.components import connected_components, local_roots
 from tranchelab.llm.tables import bit_table, in_table, most_frequent
-from tranchelab.llm.words import mix, range_hashes, split_words, text_chunks
+from tranchelab.llm.words import mix, range_hashes, small_batches, split_words, text_chunks
 from tranchelab.session import materialize
 
 # Shingles whose frequency every task knows; all others count as rare.
@@ -151,7 +151,7 @@ def jaccard_components(docs: DataFrame, percent: int = 85, size: int = 4) -> Dat
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated, keys, classes = order.value
-        for batch in batches:
+        for batch in small_batches(batches):
             n, digest, prefixes, must_share, home = [], [], [], [], []
             for shingles in _shingle_sets(batch.column(1), size):
                 key = _short_key(shingles)
@@ -205,11 +205,9 @@ def jaccard_components(docs: DataFrame, percent: int = 85, size: int = 4) -> Dat
     members = materialize(blocked.join(sides.select("block").distinct(), "block", "left_semi"), "members")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                found = pa.array([s.tobytes() for s in _shingle_sets(part.column(1), size)], pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column(0), found], names=["doc_id", "shingles"])
+        for batch in small_batches(batches):
+            found = pa.array([s.tobytes() for s in _shingle_sets(batch.column(1), size)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), found], names=["doc_id", "shingles"])
 
     ids = members.select("doc_id")
     if members.count() <= BROADCAST_IDS:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tranchelab.llm.words import mix, split_tokens, text_chunks
+from tranchelab.llm.words import mix, small_batches, split_tokens, text_chunks
 
 # Hashed weights; the last one is the bias.
 N_WEIGHTS = 1 << 20
@@ -117,7 +117,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learnt = shared.value
-        for batch in batches:
+        for batch in small_batches(batches):
             scores = [np.zeros(0)]
             for _, _, data, bounds in text_chunks(batch.column(batch.schema.get_field_index("text"))):
                 numbers, counts = _features(data, bounds)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tranchelab.llm.tables import bit_table, in_table
-from tranchelab.llm.words import Words, split_words, text_chunks
+from tranchelab.llm.words import Words, small_batches, split_words, text_chunks
 
 _LAST = (1 << 63) - 1
 
@@ -103,7 +103,7 @@ def remove_repeats(docs: DataFrame, size: int = 20) -> DataFrame:
                     names=["window", "place", "at"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             column, originals = batch.column(0), batch.column(1)
             kept, n_words, n_removed = [], [], []
             for start, stop, data, bounds in text_chunks(column):

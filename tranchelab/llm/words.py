@@ -117,6 +117,13 @@ def split_tokens(data: np.ndarray, bounds: np.ndarray) -> Words:
     return _split(data, bounds, _KIND[data], _LOWER_VALUES)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that results made per batch stay small."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES
                 ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a text column into (first row, end row, bytes, row bounds).
