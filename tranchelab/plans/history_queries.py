@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tranchelab.functions import columns as C
+from tranchelab.operators import comparables
 from tranchelab.operators import history as history_ops
 from tranchelab.operators import sheet as sheet_ops
 from tranchelab.plans import quote_job, sheet_job
-from tranchelab.session import output_folder
+from tranchelab.session import materialize, output_folder
 from tranchelab.sources import snapshots
 from tranchelab.sources.tables import Tables
 
@@ -314,3 +315,11 @@ def stale_colors(spark: SparkSession, folder: str) -> DataFrame:
     """Priced securities whose latest stored color is over five business days old, or missing."""
     t = Tables(spark, folder)
     return history_ops.stale_colors(sheet_job.snapshot(t), t.color_history, sheet_job.MARKET_DATE)
+
+
+def quoted_comparables(spark: SparkSession, folder: str) -> DataFrame:
+    """For every priced security without a color on the day, its five most similar quoted peers."""
+    t = Tables(spark, folder)
+    traits = materialize(comparables.security_traits(sheet_job.snapshot(t), t.indicative_info), "traits")
+    colors = history_ops.current_color(t.color_history, sheet_job.MARKET_DATE)
+    return comparables.quoted_comparables(traits, colors)
