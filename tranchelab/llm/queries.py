@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tranchelab.llm import archive, jaccard, likelihood, mixing, near_vectors, neighbours, packing, quality, substrings, token_counts
+from tranchelab.llm import (archive, jaccard, likelihood, mixing, near_vectors, neighbours, packing, pivot_search, quality,
+                            substrings, token_counts, whitening)
+from tranchelab.llm.blocks import scaled_vectors
 from tranchelab.operators.ordering import with_position
 from tranchelab.session import work_folder
 
@@ -104,3 +106,15 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents that share 85% of their four-word shingles."""
     return jaccard.jaccard_components(_table(spark, folder, "documents"), percent=85, size=4)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors on their four leading components, whitened."""
+    found = whitening.whitened_vectors(_table(spark, folder, "embeddings"), count=4, scale=256)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def highest_scoring_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors with the highest inner product for every hundredth vector."""
+    vectors = scaled_vectors(_table(spark, folder, "embeddings"), 1024)
+    return pivot_search.highest_products(vectors, vectors.where("id % 100 = 0"), k=10)
