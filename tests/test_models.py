@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tranchelab.operators import features, models
+from tranchelab.operators import features, models, trees
 from tranchelab.plans import model_job, sheet_job
 from tranchelab.sources.tables import Tables
 
@@ -56,8 +56,8 @@ def _label_range(df):
 def test_trees_stay_within_label_range(synthetic):
     train = models.training_set(synthetic)
     lo, hi = _label_range(synthetic)
-    tree = models.score_tree(models.fit_decision_tree(train), synthetic)
-    forest = models.score_tree(models.fit_random_forest(train, trees=10), synthetic)
+    tree = models.fit_decision_tree(train).transform(synthetic)
+    forest = models.fit_random_forest(train, trees=10).transform(synthetic)
     boost = models.fit_adaboost(train, rounds=5).transform(synthetic)
     for df, col in [(tree, "tree_pred"), (forest, "forest_pred"), (boost, "boost_pred")]:
         vals = [r[0] for r in df.select(col).collect()]
@@ -66,7 +66,7 @@ def test_trees_stay_within_label_range(synthetic):
 
 def test_tree_beats_the_mean_on_training_rows(synthetic):
     train = models.training_set(synthetic)
-    scored = models.score_tree(models.fit_decision_tree(train), train).toPandas()
+    scored = models.fit_decision_tree(train).transform(train).toPandas()
     mean = np.average(scored.new_dm, weights=scored.weight)
     sse_tree = np.sum(scored.weight * (scored.new_dm - scored.tree_pred) ** 2)
     sse_mean = np.sum(scored.weight * (scored.new_dm - mean) ** 2)
@@ -75,11 +75,10 @@ def test_tree_beats_the_mean_on_training_rows(synthetic):
 
 def test_boosting_beats_the_mean_on_held_out_rows(synthetic):
     train = synthetic.where(F.col("weight").isNotNull())
-    held = synthetic.where(F.col("weight").isNull()).toPandas()
     model = models.fit_adaboost(train, rounds=10)
-    pred = model.transform(synthetic.where(F.col("weight").isNull())).toPandas()
+    held = model.transform(synthetic.where(F.col("weight").isNull())).toPandas()
     mean = train.agg(F.avg("new_dm")).first()[0]
-    assert np.mean((pred.boost_pred - held.new_dm) ** 2) < np.mean((mean - held.new_dm) ** 2)
+    assert len(held) == 50 and np.mean((held.boost_pred - held.new_dm) ** 2) < np.mean((mean - held.new_dm) ** 2)
 
 
 def test_empty_training_set_is_an_error(synthetic):
@@ -145,3 +144,93 @@ def test_model_job_linear_equals_standalone_fit(spark, odd_folder, tmp_path):
     for (ka, va), (kb, vb) in zip(a, b):
         assert ka == kb
         assert va == pytest.approx(vb, rel=1e-6, abs=1e-9)
+
+
+def _training_rows(spark, x, y, w=None):
+    rows = [(*map(float, row), float(label), float(weight))
+            for row, label, weight in zip(x, y, np.ones(len(y)) if w is None else w)]
+    return spark.createDataFrame(rows, [*features.FEATURES, "new_dm", "weight"])
+
+
+@pytest.fixture(scope="module")
+def many(spark):
+    """Made-up training rows: 3,000 distinct ones with repeated values in every feature, and their arrays."""
+    rng = np.random.default_rng(5)
+    x = np.column_stack([rng.integers(0, 40, 3000), rng.normal(size=(3000, 7)).round(1)])
+    y = np.where(x[:, 0] > 20, 100, 0) + 10 * x[:, 1] + rng.normal(size=3000).round(3)
+    return _training_rows(spark, x, y), x, y
+
+
+def test_tree_fits_distinct_rows_exactly(many):
+    train, _, _ = many
+    assert train.select(features.FEATURES).distinct().count() == 3000
+    scored = models.fit_decision_tree(train).transform(train)
+    assert scored.count() == 3000 and scored.where("tree_pred <> new_dm").count() == 0
+
+
+def _plain_tree(x, y, points, depth):
+    """Predictions of a tree grown by trying every cut of every feature."""
+    best = None
+    if depth and y.min() < y.max():
+        for f in range(x.shape[1]):
+            values = np.unique(x[:, f])
+            for low, high in zip(values, values[1:]):
+                left = x[:, f] <= low
+                error = sum(((side - side.mean()) ** 2).sum() for side in (y[left], y[~left]))
+                if best is None or error < best[0] - 1e-9:
+                    best = error, f, (low + high) / 2
+    if best is None:
+        return np.full(len(points), y.mean())
+    _, f, cut = best
+    below, left = points[:, f] <= cut, x[:, f] <= cut
+    out = np.empty(len(points))
+    out[below] = _plain_tree(x[left], y[left], points[below], depth - 1)
+    out[~below] = _plain_tree(x[~left], y[~left], points[~below], depth - 1)
+    return out
+
+
+@pytest.mark.parametrize("node_rows", [1000, 40])
+def test_splits_equal_a_search_of_all_cuts(spark, many, monkeypatch, node_rows):
+    monkeypatch.setattr(trees, "NODE_ROWS", node_rows)  # few rows: splits by all tasks together
+    _, x, y = many
+    x, y, points = x[:300], y[:300], x[300:500]
+    rows = _training_rows(spark, x, y).select(models.feature_array().alias("x"), F.col("new_dm").alias("y"),
+                                              F.col("weight").alias("w"), F.lit(0).alias("tree"))
+    grown = trees.grow_trees(rows, max_depth=4)
+    asked = spark.createDataFrame([(i, 0, p.tolist()) for i, p in enumerate(points)], "i int, tree int, x array<double>")
+    found = [r.p for r in grown.predict(asked).orderBy("i").collect()]
+    np.testing.assert_allclose(found, _plain_tree(x, y, points, 4))
+
+
+def test_weights_count_like_repeated_rows(spark, many, monkeypatch):
+    monkeypatch.setattr(trees, "NODE_ROWS", 100)
+    _, x, y = many
+    x, y, w = x[:200].round(0), y[:200], 1 + np.arange(200) % 2
+    once = models.fit_decision_tree(_training_rows(spark, x, y, w)).transform(_training_rows(spark, x, y))
+    repeated = models.fit_decision_tree(_training_rows(spark, x.repeat(w, 0), y.repeat(w))).transform(_training_rows(spark, x, y))
+    for a, b in zip(*(df.orderBy(*features.FEATURES, "new_dm").collect() for df in (once, repeated))):
+        assert a.tree_pred == pytest.approx(b.tree_pred)
+
+
+def test_forest_does_not_depend_on_the_order_of_rows(many):
+    train = many[0].limit(400)
+    other = train.repartition(7, "new_dm").sortWithinPartitions("wal")
+    a, b = (models.fit_random_forest(rows, trees=5).transform(train).select("new_dm", "wal", "forest_pred") for rows in (train, other))
+    assert a.exceptAll(b).count() == 0 and a.count() == 400
+
+
+def test_bootstrap_draws_one_on_average(many):
+    rows = many[0].select(models.feature_array().alias("x"), F.col("new_dm").alias("y"), F.col("weight").alias("w"),
+                          F.explode(F.sequence(F.lit(0), F.lit(9))).alias("tree"))
+    drawn = rows.select(models.bootstrap_count(F.col("tree"), 1).alias("n")).agg(F.avg("n"), F.variance("n"), F.max("n")).first()
+    assert drawn[0] == pytest.approx(1, abs=0.03) and drawn[1] == pytest.approx(1, abs=0.05) and drawn[2] < 12
+
+
+def test_boosting_in_one_task_equals_boosting_by_all(many, monkeypatch):
+    train = many[0].limit(300)
+    alone = models.fit_adaboost(train, rounds=4).transform(train)
+    monkeypatch.setattr(models, "BOOST_ROWS", 0)
+    monkeypatch.setattr(trees, "NODE_ROWS", 100)
+    together = models.fit_adaboost(train, rounds=4).transform(train)
+    pairs = zip(*(df.orderBy(*features.FEATURES).collect() for df in (alone, together)))
+    assert all(a.boost_pred == pytest.approx(b.boost_pred) for a, b in pairs)

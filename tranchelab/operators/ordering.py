@@ -34,6 +34,23 @@ def with_position(df: DataFrame, order: list, name: str = "position") -> DataFra
             .drop("_part", "_mono", "_offset"))
 
 
+def with_running_totals(df: DataFrame, order: list[str], columns: list[str]) -> DataFrame:
+    """Add ``<column>_total``: each column summed over all rows up to this one in ``order``.
+
+    The rows are stored in sorted order; each part is summed on its own and
+    starts from the totals of the parts before it, one row per part.
+    """
+    stored = materialize(df.orderBy(*order).withColumn("_part", F.spark_partition_id()), "running-totals")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (stored.groupBy("_part").agg(*[F.sum(c).alias(f"_{c}") for c in columns])
+             .select("_part", *[F.sum(f"_{c}").over(before).alias(f"_{c}") for c in columns]))
+    running = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (stored.withColumns({f"{c}_total": F.sum(c).over(running) for c in columns})
+            .join(F.broadcast(parts), "_part")
+            .withColumns({f"{c}_total": F.col(f"{c}_total") + F.coalesce(f"_{c}", F.lit(0)) for c in columns})
+            .drop("_part", *[f"_{c}" for c in columns]))
+
+
 def large_group_median(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Exact median of ``value`` per group, for groups of any size.
 
@@ -45,14 +62,7 @@ def large_group_median(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """
     order = [*keys, value]
     counts = df.where(F.col(value).isNotNull()).groupBy(*order).agg(F.count(F.lit(1)).alias("_n"))
-    counts = materialize(counts.orderBy(*order).withColumn("_part", F.spark_partition_id()), "median-counts")
-    offsets = counts.groupBy("_part").agg(F.sum("_n").alias("_cnt")).select(
-        "_part", F.coalesce(F.sum("_cnt").over(
-            Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    running = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    placed = (counts.withColumn("_last", F.sum("_n").over(running))
-              .join(F.broadcast(offsets), "_part")
-              .withColumn("_last", F.col("_last") + F.col("_offset")))
+    placed = with_running_totals(counts, order, ["_n"]).withColumnRenamed("_n_total", "_last")
     groups = placed.groupBy(*[F.col(k).alias(f"_same_{k}") for k in keys]).agg(
         F.min(F.col("_last") - F.col("_n")).alias("_before"), F.sum("_n").alias("_total"))
     same = [F.col(k).eqNullSafe(F.col(f"_same_{k}")) for k in keys]

@@ -171,14 +171,14 @@ def fit_decision_tree(spark: SparkSession, folder: str) -> DataFrame:
     """Fully grown regression-tree margin suggestion for every sheet row."""
     frame = _frame(spark, folder)
     model = models.fit_decision_tree(models.training_set(frame))
-    return models.score_tree(model, frame).select("sec_id", F.col("tree_pred").alias("prediction"))
+    return model.transform(frame).select("sec_id", F.col("tree_pred").alias("prediction"))
 
 
 def fit_random_forest(spark: SparkSession, folder: str) -> DataFrame:
     """50-tree forest margin suggestion for every sheet row."""
     frame = _frame(spark, folder)
     model = models.fit_random_forest(models.training_set(frame))
-    return models.score_tree(model, frame).select("sec_id", F.col("forest_pred").alias("prediction"))
+    return model.transform(frame).select("sec_id", F.col("forest_pred").alias("prediction"))
 
 
 def fit_adaboost(spark: SparkSession, folder: str) -> DataFrame:
