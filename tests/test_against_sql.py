@@ -25,12 +25,13 @@ def _cases():
 CASES = list(_cases())
 
 # The queries most exposed to nulls, repeated rows and repeated keys.
-ODD_CASES = {"daily_colors", "color_job", "pricing_sheet_job", "assemble_features",
-             "match_quotes", "identifier_closure", "daily_winners", "median_price_filter_lower",
-             "drop_stale_history", "retain_history", "order_history", "previous_color",
-             "pivot_attributes", "enrich_colors", "ingest_dealer_quotes", "margin_labels",
-             "quote_coverage", "winning_contributors", "alias_conflicts", "sector_color_summary",
-             "color_changes", "stale_colors"}
+ODD_CASES = {"pricing_sheet_job", "assemble_features", "identifier_closure", "retain_history", "order_history",
+             "previous_color", "pivot_attributes", "ingest_dealer_quotes", "margin_labels", "alias_conflicts",
+             "color_changes", "stale_colors", "enrich_prices"}
+
+
+def test_odd_cases_have_sql():
+    assert ODD_CASES <= {case.id for case in CASES}
 
 
 @pytest.mark.parametrize("mod,query,sql", CASES)

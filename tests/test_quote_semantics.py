@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tranchelab import schemas
@@ -100,10 +101,11 @@ def test_fan_out_copies_weight_the_median(spark):
     assert identifiers.match_quotes_dedupe(m).count() == 3
 
 
-def test_match_equals_plain_or_join(spark, small_folder):
+@pytest.mark.parametrize("tables", ["small_folder", "odd_folder"])
+def test_match_equals_plain_or_join(spark, request, tables):
     from tranchelab.plans import quote_job
     from tranchelab.sources.tables import Tables
-    t = Tables(spark, small_folder)
+    t = Tables(spark, request.getfixturevalue(tables))
     aliases = quote_job.aliases(t)
     q = t.dealer_quotes
     fast = identifiers.match_quotes(q, aliases).select("quote_id", "root", "alias_cusip",
@@ -128,11 +130,20 @@ def test_closure_follows_edges_forward_and_stops_on_cycles(spark):
     assert got == ["A", "B", "C"]
 
 
-def test_closure_follows_long_chains(spark):
-    edges = spark.createDataFrame([(f"n{i}", f"n{i + 1}", "CUSIP") for i in range(100)],
+def test_closure_follows_long_chains_in_few_rounds(spark, monkeypatch):
+    rounds = []
+
+    def store(df, name, keep=identifiers.materialize):
+        rounds.append(name)
+        return keep(df, name)
+
+    monkeypatch.setattr(identifiers, "materialize", store)
+    edges = spark.createDataFrame([(f"n{i}", f"n{i + 1}", "CUSIP") for i in range(1000)],
                                   "orig_id string, duplicate_id string, duplicate_type string")
-    roots = spark.createDataFrame([("n0",)], "root string")
-    assert identifiers.identifier_closure(roots, edges).count() == 100
+    roots = spark.createDataFrame([("n0",), ("n990",), ("x",), (None,)], "root string")
+    found = identifiers.identifier_closure(roots, edges).groupBy("root").count().collect()
+    assert {r.root: r["count"] for r in found} == {"n0": 1000, "n990": 10}
+    assert rounds.count("reached") <= 12
 
 
 def test_closure_matches_breadth_first_search(spark):
@@ -195,15 +206,3 @@ def test_schema_of_prepared_quotes(spark):
     contributors = spark.createDataFrame([], schemas.CONTRIBUTORS)
     out = quotes.prepare_quotes(df, contributors)
     assert {"bias", "tainted", "market_date", "price", "priority"} <= set(out.columns)
-
-
-def test_salted_match_equals_plain_match(spark, odd_folder):
-    from tranchelab.plans import quote_job
-    from tranchelab.sources.tables import Tables
-    t = Tables(spark, odd_folder)
-    aliases = quote_job.aliases(t)
-    cols = ["quote_id", "root", "alias_cusip", "alias_isin", "alias_shelf", "alias_series",
-            "alias_class"]
-    plain = identifiers.match_quotes(t.dealer_quotes, aliases).select(*cols)
-    salted = identifiers.match_quotes(t.dealer_quotes, aliases, salt_buckets=7).select(*cols)
-    assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, salted.collect()), key=str)

@@ -61,7 +61,10 @@ def main(argv: list[str] | None = None) -> int:
             p.add_argument("--market-date", required=True)
             p.add_argument("--batch", default=sheet_job.BATCH)
             p.add_argument("--sectors", default=",".join(sheet_job.SECTORS))
-            p.add_argument("--columns", help="sheet columns as name=field or field, separated by commas")
+            own = p.add_mutually_exclusive_group()
+            own.add_argument("--columns", help="sheet columns as name=field or field, separated by commas")
+            own.add_argument("--calculate", action="append", metavar="NAME=EXPRESSION",
+                             help="a calculated sheet column; repeat it for each column, in order")
         if name == "model":
             p.add_argument("--sheet", required=True)
             p.add_argument("--sheet-date")
@@ -84,6 +87,9 @@ def main(argv: list[str] | None = None) -> int:
             pairs = [column.partition("=") for column in args.columns.split(",")]
             fields = [(name, field or name) for name, _, field in pairs]
             sheet_job.custom_sheet_job(t, args.out, fields, **choice)
+        elif args.calculate:
+            columns = [(name, expression) for name, _, expression in (c.partition("=") for c in args.calculate)]
+            sheet_job.calculated_sheet_job(t, args.out, columns, **choice)
         else:
             sheet_job.pricing_sheet_job(t, args.out, **choice)
     elif args.job == "model":

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tranchelab.functions import columns as C
-from tranchelab.session import checkpoint_root
+from tranchelab.session import materialize, release
 from tranchelab.operators.universe import attribute_of
 
 
@@ -18,45 +16,30 @@ def identifier_closure(roots: DataFrame, id_mappings: DataFrame) -> DataFrame:
     ``roots`` has a ``root`` column.  Output rows are distinct
     (root, id, id_type) with id and id_type taken from the edge that reaches
     the id.  Edges are followed forwards only, so this is a per-root
-    reachability set, not connected components; cycles terminate because each
-    (root, id) node is expanded once.
-
-    The search is a breadth-first frontier loop: each hop is one equi-join
-    of the frontier with the edge table and one anti-join against the
-    visited nodes.  Each hop's result is a reliable checkpoint in
-    ``spark.checkpoint.dir`` (a hop's plan is a join of checkpointed inputs,
-    so recomputing it for the checkpoint write is cheap); the plan stays
-    small and a lost executor re-reads one hop only.  The search ends when a hop
-    finds nothing new, however long the chains are.
+    reachability set, not connected components; cycles are allowed.
+
+    Paths double: what a root reaches in fewer than n hops is joined with the
+    jumps of exactly n hops, and those jumps with each other.  A chain of a
+    thousand edges so takes about ten rounds.  The search ends when a round
+    reaches nothing new.
     """
-    edges = (id_mappings
-             .select(F.col("orig_id").alias("node"), F.col("duplicate_id").alias("id"),
-                     F.col("duplicate_type").alias("id_type"))
-             .where(F.col("node").isNotNull() & F.col("id").isNotNull())
-             .dropDuplicates())
-    checkpoint_root(roots.sparkSession)
-    edges = edges.checkpoint()
-    frontier = (roots.select("root").where(F.col("root").isNotNull()).distinct()
-                .withColumn("node", F.col("root"))).checkpoint()
-    seen = frontier
-    found_parts = []
+    edges = materialize(id_mappings
+                        .select(F.col("orig_id").alias("node"), F.col("duplicate_id").alias("id"),
+                                F.col("duplicate_type").alias("id_type"))
+                        .where(F.col("node").isNotNull() & F.col("id").isNotNull()).distinct(), "alias-edges")
+    reach = roots.select("root", F.col("root").alias("node")).where(F.col("root").isNotNull()).distinct()
+    jump, known = edges.select("node", F.col("id").alias("to")), -1
     while True:
-        found = (frontier.join(edges, "node")
-                 .select("root", "id", "id_type").dropDuplicates()).checkpoint()
-        found_parts.append(found)
-        # Every node reached so far is a root or an id found by an earlier
-        # hop, so ``seen`` is a union of checkpointed tables and the new
-        # frontier needs no checkpoint of its own.
-        nodes = found.select("root", F.col("id").alias("node")).distinct()
-        fresh = nodes.join(seen, ["root", "node"], "left_anti")
-        if fresh.isEmpty():
-            return reduce(DataFrame.unionByName, found_parts).dropDuplicates()
-        seen = seen.unionByName(found.select("root", F.col("id").alias("node")))
-        if len(found_parts) % 8 == 0:
-            # Long chains: join the hops so far, so that plans stay small.
-            seen = seen.distinct().checkpoint()
-            found_parts = [reduce(DataFrame.unionByName, found_parts).distinct().checkpoint()]
-        frontier = fresh
+        further = reach.join(jump, "node").select("root", F.col("to").alias("node"))
+        size = Observation()
+        wider = materialize(reach.union(further).distinct().observe(size, F.count(F.lit(1)).alias("rows")), "reached")
+        count = size.get["rows"]
+        if count == known:
+            return wider.join(edges, "node").select("root", "id", "id_type").distinct()
+        back = jump.select(F.col("node").alias("from"), F.col("to").alias("node"))
+        longer = materialize(back.join(jump, "node").select(F.col("from").alias("node"), "to").distinct(), "jumps")
+        release(reach, jump)
+        reach, jump, known = wider, longer, count
 
 
 def union_self_ids(closure: DataFrame, universe: DataFrame) -> DataFrame:
@@ -122,42 +105,39 @@ def _explode_keys(df: DataFrame, prefix: str = "") -> DataFrame:
             .drop("_key"))
 
 
-def match_quotes(quotes: DataFrame, aliases: DataFrame, salt_buckets: int = 1) -> DataFrame:
+IDENTIFIERS = ["cusip", "isin", "shelf", "series", "class"]
+
+
+def match_quotes(quotes: DataFrame, aliases: DataFrame) -> DataFrame:
     """Match quotes to alias rows by CUSIP, or ISIN, or the full ticker.
 
     One output row per matching (quote, alias row) pair: the quote's columns
     plus ``root`` and the alias row as ``alias_cusip`` .. ``alias_class``.
 
+    Many quotes name a bond in the same way, so the distinct sets of
+    identifiers are matched, and the quotes, read once more, are joined with
+    the result.  No quote is copied or shuffled to find its aliases; a hot
+    bond's quotes meet a few rows, which adaptive execution broadcasts or
+    splits by their measured size.
+
     The three-way OR condition would plan as a nested-loop join.  Instead
     each side is exploded into at most three typed keys and joined once on
     (kind, key) equality; a pair reachable by several keys is kept only
     under its first matching kind (CUSIP, then ISIN, then ticker), which
-    gives every pair exactly once, as the OR does.  The alias side is small
-    and is broadcast by adaptive execution when its measured size allows;
-    otherwise adaptive execution splits a hot key's partition.
-
-    ``salt_buckets > 1`` spreads each key's quotes over that many reducers
-    by a hash of quote_id, with every alias row copied once per bucket, for
-    feeds where one bond carries a large share of quotes and the alias rows
-    are too large to broadcast.
+    gives every pair exactly once, as the OR does.
     """
-    alias_rows = aliases.select(
-        "root", *[F.col(c).alias(f"alias_{c}") for c in ("cusip", "isin", "shelf", "series", "class")])
-    left = _explode_keys(quotes)
-    right = _explode_keys(alias_rows, "alias_")
-    keys = ["kind", "k1", "k2", "k3"]
-    if salt_buckets > 1:
-        left = left.withColumn("_salt", F.pmod(F.xxhash64("quote_id"), F.lit(salt_buckets)))
-        right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"),
-                                                               F.lit(salt_buckets - 1).cast("long"))))
-        keys = keys + ["_salt"]
-    joined = left.join(right, keys).drop("_salt")
+    alias_rows = aliases.select("root", *[F.col(c).alias(f"alias_{c}") for c in IDENTIFIERS])
+    named = quotes.select(*IDENTIFIERS).distinct()
+    joined = _explode_keys(named).join(_explode_keys(alias_rows, "alias_"), ["kind", "k1", "k2", "k3"])
     cusip_eq = F.coalesce(F.col("cusip") == F.col("alias_cusip"), F.lit(False))
     isin_eq = F.coalesce(F.col("isin") == F.col("alias_isin"), F.lit(False))
     first_kind = ((F.col("kind") == "c")
                   | ((F.col("kind") == "i") & ~cusip_eq)
                   | ((F.col("kind") == "t") & ~cusip_eq & ~isin_eq))
-    return joined.where(first_kind).drop("kind", "k1", "k2", "k3")
+    # Structs with the same nulls are equal, unlike the columns themselves.
+    name = F.struct(*IDENTIFIERS)
+    pairs = joined.where(first_kind).select(name.alias("_name"), *alias_rows.columns)
+    return quotes.withColumn("_name", name).join(pairs, "_name").drop("_name")
 
 
 def match_quotes_dedupe(matches: DataFrame) -> DataFrame:

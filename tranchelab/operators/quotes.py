@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tranchelab.functions import columns as C
+from tranchelab.operators.identifiers import match_quotes
 
 GROUP = ["root", "market_date"]
 MIN_CONFIDENCE = 8
@@ -260,16 +261,8 @@ def daily_winners(candidates: DataFrame, min_confidence: int = MIN_CONFIDENCE,
 
 
 def quote_candidates(quotes: DataFrame, contributors: DataFrame, aliases: DataFrame,
-                     as_of=None, lag_days: int | None = None,
-                     salt_buckets: int = 1) -> DataFrame:
-    """Usable, prepared quotes matched to roots, optionally limited to the look-back window.
-
-    ``salt_buckets`` is passed to the match (see ``match_quotes``).
-    """
-    from tranchelab.operators.identifiers import match_quotes
-    q = quotes
+                     as_of=None, lag_days: int | None = None) -> DataFrame:
+    """Usable, prepared quotes matched to roots, optionally limited to the look-back window."""
     if as_of is not None:
-        q = quotes_in_window(q, as_of, lag_days)
-    q = usable_quotes(q, contributors)
-    q = prepare_quotes(q, contributors)
-    return match_quotes(q, aliases, salt_buckets)
+        quotes = quotes_in_window(quotes, as_of, lag_days)
+    return match_quotes(prepare_quotes(usable_quotes(quotes, contributors), contributors), aliases)

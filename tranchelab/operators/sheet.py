@@ -179,11 +179,17 @@ def pivot_attributes(indicative_info: DataFrame, spec=PIVOT_SPEC,
     return src.groupBy("sec_id").agg(*aggs)
 
 
-def ticker_crosswalk(instrument_ids: DataFrame) -> DataFrame:
-    """Every valid CUSIP or ISIN paired with every valid market ticker of the same id set."""
+def ticker_crosswalk(instrument_ids: DataFrame, securities: DataFrame | None = None) -> DataFrame:
+    """Every valid CUSIP or ISIN paired with every valid market ticker of the same id set.
+
+    With ``securities`` (distinct ``sec_id``) only their ids are paired, so
+    the tickers of all other sets are never joined.
+    """
     valid = instrument_ids.where(F.col("valid") == "Y")
     ids = valid.where(F.col("id_type").isin("CUSIP", "ISIN")).select(
         "id_set", F.col("id_value").alias("id"))
+    if securities is not None:
+        ids = ids.join(securities.select(F.col("sec_id").alias("id")), "id", "left_semi")
     tickers = valid.where(F.col("id_type") == "BLOOMBERG_TICKER").select(
         "id_set", F.col("id_value").alias("ticker"))
     return ids.join(tickers, "id_set").select("id", "ticker")
@@ -193,14 +199,15 @@ def enrich_prices(snapshot: DataFrame, indicative_info: DataFrame, instrument_id
                   attributes=SHEET_ATTRIBUTES) -> DataFrame:
     """Attach pivoted attributes (by sec_id) and market tickers (one row per ticker).
 
-    Only the snapshot's securities and the wanted attributes are pivoted:
-    a semi join prunes the attribute rows before the aggregate.
+    Only the snapshot's securities and the wanted attributes are pivoted, and
+    only those securities' ids are paired with tickers: semi joins prune both
+    tables first.
     ``attributes`` are (column, attribute) pairs; it may be empty.
     """
-    tickers = ticker_crosswalk(instrument_ids).withColumnRenamed("id", "sec_id")
+    ids = snapshot.select("sec_id").distinct()
+    tickers = ticker_crosswalk(instrument_ids, ids).withColumnRenamed("id", "sec_id")
     if attributes:
         spec = [(column, *ATTRIBUTES[name][1:]) for column, name in attributes]
-        ids = snapshot.select("sec_id").distinct()
         info = indicative_info.join(ids, "sec_id", "left_semi")
         snapshot = snapshot.join(pivot_attributes(info, spec, keep_all_ids=False), "sec_id", "left")
     return snapshot.join(tickers, "sec_id", "left")

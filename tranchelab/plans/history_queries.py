@@ -299,6 +299,21 @@ def custom_sheet(spark: SparkSession, folder: str) -> DataFrame:
     return sheet_job.custom_sheet_job(Tables(spark, folder), output_folder(spark, "custom-sheet"), ANALYST_SHEET)
 
 
+# Figures that analysts derive from the sheet: (column, expression).
+DERIVED_FIGURES = [
+    ("sec_id", "sec_id"), ("ticker", "ticker"), ("tranche", "DealName || ' ' || TrancheName"),
+    ("mid", "(price_bid + price_ask) / 2"),
+    ("factor", "CurrentTrancheBalance / nullif(OriginalTrancheBalance, 0)"),
+    ("margin_bp", "100 * FloaterMargin"), ("move", "price_bid - last_color"),
+    ("oc_fails", "OvercollaterizationTestCusion < 0"),
+]
+
+
+def calculated_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """The sheet with figures calculated from prices, colors and attributes, written and read back."""
+    return sheet_job.calculated_sheet_job(Tables(spark, folder), output_folder(spark, "calculated-sheet"), DERIVED_FIGURES)
+
+
 def color_changes(spark: SparkSession, folder: str) -> DataFrame:
     """For each priced security, its current stored color against the previous one."""
     t = Tables(spark, folder)

@@ -27,16 +27,6 @@ UNIVERSE_CTE = """universe AS (
     WHERE sec_type = 'CLO' AND status = 'Approved' AND sector IS NOT NULL
       AND sector NOT IN ('All', 'CDO', 'CDO_Flat', 'TruPS', 'CRT'))"""
 
-ATTACHED_CTE = """attached AS (
-    SELECT u.sec_id, u.sec_id_type, u.sector, a.field_name, a.field_value
-    FROM universe u LEFT JOIN (
-        SELECT sec_id, sec_id_type, field_name,
-               CASE WHEN field_type = 'String' THEN string_value
-                    WHEN field_type = 'Integer' THEN CAST(integer_value AS VARCHAR) END AS field_value
-        FROM indicative_info
-        WHERE field_name IN ('DealType', 'Currency', 'OriginalBestRatingScore', 'MkTicker')) a
-    ON a.sec_id = u.sec_id AND a.sec_id_type = u.sec_id_type)"""
-
 CLOSURE_CTE = """closure(root, id, id_type) AS (
     SELECT u.sec_id, e.duplicate_id, e.duplicate_type
     FROM universe u JOIN id_mappings e ON e.orig_id = u.sec_id
@@ -44,13 +34,6 @@ CLOSURE_CTE = """closure(root, id, id_type) AS (
     SELECT c.root, e.duplicate_id, e.duplicate_type
     FROM closure c JOIN id_mappings e ON e.orig_id = c.id)"""
 
-SELF_IDS_CTE = """self_ids AS (
-    SELECT DISTINCT root,
-           CASE WHEN id_type = 'CUSIP' THEN id END AS cusip,
-           CASE WHEN id_type = 'ISIN' THEN id END AS isin
-    FROM (SELECT root, id, id_type FROM closure
-          UNION ALL SELECT sec_id, sec_id, sec_id_type FROM universe))"""
-
 TICKER_RE = "^([A-Za-z0-9]+) ([A-Za-z0-9-]+) ([A-Za-z0-9-]+)$"
 
 PRIORITY_CASE = """CASE bias WHEN 'TRADE' THEN 1 WHEN 'TRADE CONFIRM' THEN 1 WHEN 'BWIC COVER' THEN 2
@@ -62,27 +45,6 @@ RANK_CASE = """CASE nb WHEN 'TRADE CONFIRM' THEN 1 WHEN 'BWIC COVER' THEN 2 WHEN
         WHEN 'BID' THEN 3 WHEN 'COLOR' THEN 3 WHEN 'OFFER' THEN 4 WHEN 'BWIC TALK' THEN 5
         WHEN 'VALUATION' THEN 6 END"""
 
-PUBLISHED_CTE = f"""flags AS (
-    SELECT w.*, u.sector,
-           COALESCE(u.sector IN ('1.0_Mezz', '2.0_Mezz', '2.0_Senior')
-                    AND (w.price > 105 OR w.price < 10), FALSE) AS rejected
-    FROM w4 w JOIN universe u ON u.sec_id = w.root),
-accepted AS (SELECT * FROM flags WHERE root IN (SELECT root FROM flags WHERE NOT rejected)),
-usd AS (SELECT DISTINCT sec_id FROM attached WHERE field_name = 'Currency' AND field_value = 'USD'),
-published AS (
-    SELECT CAST(message_id AS VARCHAR) AS message_id, market_date AS quote_date,
-           CAST(NULL AS VARCHAR) AS comments, CAST(NULL AS VARCHAR) AS note_1,
-           CAST(NULL AS VARCHAR) AS note_2,
-           COALESCE(shelf, '') || ' ' || COALESCE(series, '') || ' ' || COALESCE("class", '') AS ticker,
-           root AS cusip, DATE '2026-04-10' AS run_date,
-           COALESCE(price, 0) AS price_level, COALESCE(price_bid, 0) AS bid,
-           COALESCE(price_ask, 0) AS ask, COALESCE(price, 0) AS price_level_2,
-           COALESCE(price, 0) AS px,
-           CASE WHEN nb = 'BID' AND COALESCE(price_ask, 0) <> 0 THEN 'MARKET' ELSE nb END AS bias,
-           contributor AS source, CAST({RANK_CASE} AS INTEGER) AS rank
-    FROM (SELECT a.*, CASE WHEN bias IN ('MARKET', 'BUYER') THEN 'BID' ELSE bias END AS nb
-          FROM accepted a WHERE root IN (SELECT sec_id FROM usd)))"""
-
 # ---------------------------------------------------------------------------
 # The SQL statement of each query's result.
 
@@ -93,8 +55,6 @@ SELECT c.id, c.root, s.n_roots FROM claims c JOIN shared s ON s.id = c.id"""
 
 ELIGIBLE_SECURITIES_SQL = f"WITH {UNIVERSE_CTE} SELECT sec_id, sec_id_type, sector FROM universe"
 
-ATTACH_ATTRIBUTES_SQL = f"WITH {UNIVERSE_CTE}, {ATTACHED_CTE} SELECT * FROM attached"
-
 ATTRIBUTE_TEXT_SQL = """SELECT sec_id, field_name, field_type,
        CASE WHEN field_type = 'String' THEN string_value
             WHEN field_type = 'Integer' THEN CAST(integer_value AS VARCHAR) END AS field_value
@@ -108,9 +68,6 @@ FROM indicative_info WHERE field_name = 'MkTicker'"""
 
 IDENTIFIER_CLOSURE_SQL = f"WITH RECURSIVE {UNIVERSE_CTE}, {CLOSURE_CTE} SELECT root, id, id_type FROM closure"
 
-UNION_SELF_IDS_SQL = (f"WITH RECURSIVE {UNIVERSE_CTE}, {CLOSURE_CTE}, {SELF_IDS_CTE} "
-                      "SELECT root, cusip, isin FROM self_ids")
-
 QUOTES_IN_WINDOW_SQL = """SELECT * FROM dealer_quotes
 WHERE ts >= TIMESTAMP '2026-04-03 00:00:00' AND ts <= TIMESTAMP '2026-04-11 00:00:00'"""
 

@@ -8,7 +8,9 @@ price_difference -> columns in sheet order -> written to a folder.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,6 +78,42 @@ def custom_sheet(t: Tables, fields: list[tuple[str, str]], history: DataFrame |
     return priced.select(*[F.col(columns.get(field, field)).alias(name) for name, field in fields])
 
 
+def calculated_sheet(t: Tables, columns: list[tuple[str, str]], history: DataFrame | None = None,
+                     batch: str = BATCH, market_date=MARKET_DATE, sectors=SECTORS) -> DataFrame:
+    """The pricing sheet with the caller's own calculated columns, in the caller's order.
+
+    ``columns`` are (name, expression) pairs.  An expression is SQL over the
+    columns of the pricing sheet and every attribute in
+    ``sheet_ops.ATTRIBUTES``, row by row; a plain field is one too.  Only
+    attributes that an expression names are read.  The rows are those of the
+    pricing sheet whatever is calculated.  An expression that names an
+    unknown field, aggregates rows or does not parse, and repeated names,
+    raise a ValueError.
+    """
+    if len({name.lower() for name, _ in columns}) < len(columns):
+        raise ValueError("two sheet columns have the same name")
+    # Words inside quoted text only cause an attribute to be read in vain.
+    words = {word.lower() for _, expression in columns for word in re.findall(r"\w+", expression)}
+    own = [pair for pair in sheet_ops.SHEET_ATTRIBUTES if pair[0] in words]
+    sheet_columns = {column.lower() for column in sheet_ops.SHEET_COLUMNS}
+    stored = [name for name in sheet_ops.ATTRIBUTES if name.lower() in words - sheet_columns]
+    priced = _priced(t, history, batch, market_date, sectors, own + [(name, name) for name in stored])
+    fields = priced.select(*[c for c in sheet_ops.SHEET_COLUMNS if c in priced.columns], *stored)
+    try:
+        calculated = fields.withColumns({f"calculated_{i}": F.expr(e) for i, (_, e) in enumerate(columns)})
+    except (AnalysisException, ParseException) as error:
+        raise ValueError(f"sheet expression: {str(error).strip().splitlines()[0]}") from error
+    return calculated.select(*[F.col(f"calculated_{i}").alias(name) for i, (name, _) in enumerate(columns)])
+
+
+def calculated_sheet_job(t: Tables, out_path: str, columns: list[tuple[str, str]], fmt: str = "parquet",
+                         **choice) -> DataFrame:
+    """Replace the folder ``out_path`` with a ``calculated_sheet`` and return it read back."""
+    sheet = calculated_sheet(t, columns, **choice)
+    snapshots.write_result(sheet, out_path, fmt)
+    return snapshots.read_result(t.spark, out_path, sheet.schema, fmt)
+
+
 def custom_sheet_job(t: Tables, out_path: str, fields: list[tuple[str, str]], fmt: str = "parquet",
                      **choice) -> DataFrame:
     """Replace the folder ``out_path`` with a ``custom_sheet`` and return it read back."""
