@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tranchelab.functions import columns as C
 from tranchelab.operators import colors as colors_ops
 from tranchelab.operators import history as history_ops
-from tranchelab.operators import identifiers, quotes, universe as universe_ops
+from tranchelab.operators import identifiers, quotes, recovery, revisions, universe as universe_ops
+from tranchelab.plans import pricing_day as day
 from tranchelab.plans import quote_job as job
 from tranchelab.session import materialize, output_folder
 from tranchelab.sources.tables import Tables
@@ -301,6 +302,26 @@ def sector_color_summary(spark: SparkSession, folder: str) -> DataFrame:
     return colors_ops.sector_color_summary(job.daily_colors(t), job.universe(t))
 
 
+def late_color_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily winners of any day that quotes arriving after the day's end have changed."""
+    rows = materialize(job.candidates(Tables(spark, folder), as_of=None), "candidates")
+    return revisions.late_color_revisions(rows)
+
+
+def recover_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Securities meant by usable quotes that match none exactly."""
+    t = Tables(spark, folder)
+    uni = job.universe(t)
+    attached = job.quote_attributes(t, uni)
+    aliases = materialize(job.aliases(t, uni, attached), "aliases")
+    return recovery.recover_quotes(quotes.usable_quotes(t.dealer_quotes, t.contributors), aliases, attached)
+
+
+def pricing_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Colors, sheet and margins of 2026-04-10 in one run."""
+    return day.pricing_day(Tables(spark, folder), output_folder(spark, "pricing-day"))
+
+
 def _new_colors(t: Tables) -> DataFrame:
     return colors_ops.best_color_per_security(job.daily_colors(t))
 
