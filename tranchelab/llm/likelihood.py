@@ -1,14 +1,15 @@
-"""Probability of a text, summed over all ways to spell its words.
+"""Probability of a text, summed over all ways to spell it.
 
 The model draws one token after another: a word or the end of the text.  A
-word is either one seen in training, as often as it was seen there, or is
-spelled from the pieces of an existing subword vocabulary.  A word's
-spellings form a lattice, and a forward recursion in log space adds up all of
-them.  No piece reaches across white space, so the product over the words is
-the marginal probability of the whole text over all segmentations.
-
-How likely each piece is, how many pieces a word has and how often a new word
-turns up are estimated from the training texts.
+word is spelled from the pieces of an existing subword vocabulary: one that
+begins it, and any number that continue it.  Its spellings form a lattice, and
+a forward recursion in log space adds up all of them.  No piece reaches across
+white space, so the product over the words is the marginal probability of the
+whole text over all segmentations.
+
+Vocabularies of merges come without probabilities.  The pieces' scores are
+estimated from all words of the training texts, each piece counted by its share
+in every spelling of a word.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tranchelab.llm.tables import most_frequent
+from tranchelab.llm.words import byte_values, range_hashes
 from tranchelab.session import materialize
 
 # Most frequent words that every task holds; all others are joined.
@@ -33,83 +35,147 @@ _COUNTED = 200_000
 _MARK = "▁"
 
 
+def _hashes(texts: list[bytes]) -> np.ndarray:
+    ends = np.cumsum([len(text) for text in texts])
+    values = byte_values(np.frombuffer(b"".join(texts), np.uint8))
+    return range_hashes(values, np.concatenate([[0], ends[:-1]]), ends)
+
+
 @dataclass
 class Spelling:
-    """Natural-log probabilities of the pieces that start a word and of those inside it."""
+    """Natural-log probabilities of the pieces that begin a word and of those that continue it.
+
+    ``stop`` is the probability that a word ends after a piece.
+    """
 
     first: dict[bytes, float]
     inner: dict[bytes, float]
     stop: float
 
     def __post_init__(self):
+        self.score = np.array([*self.first.values(), *self.inner.values()], float)
+        self.tables = []
+        for pieces, at in ((self.first, 0), (self.inner, len(self.first))):
+            hashes = _hashes(list(pieces))
+            order = np.argsort(hashes)
+            self.tables.append((hashes[order], order + at))
         self.longest = max(map(len, [*self.first, *self.inner]))
 
-    def log_probability(self, word: bytes) -> float:
-        """Marginal log probability over all segmentations of one word."""
-        go_on = math.log1p(-self.stop)
-        longest = self.longest
-        arcs: list[list[float]] = [[] for _ in range(len(word) + 1)]
-        for end in range(min(len(word), longest) + 1):
-            if (score := self.first.get(word[:end])) is not None:
-                arcs[end].append(score)
-        total = -math.inf
-        for at in range(len(word) + 1):
-            if not arcs[at]:
-                continue
-            top = max(arcs[at])
-            total = top + math.log(sum(math.exp(x - top) for x in arcs[at]))
-            for end in range(at + 1, min(len(word), at + longest) + 1):
-                if (score := self.inner.get(word[at:end])) is not None:
-                    arcs[end].append(total + score + go_on)
-            arcs[at] = []
-        return total + math.log(self.stop)
-
-
-def _pieces(model_path: str) -> tuple[list[bytes], list[bool]]:
-    """Text of every piece of the vocabulary, and whether it starts a word."""
+    def _arcs(self, values: np.ndarray, start: np.ndarray, length: int, table: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the substrings of one length are pieces: their starts and piece numbers."""
+        hashes, number = self.tables[table]
+        found = range_hashes(values, start, start + length)
+        at = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
+        hit = hashes[at] == found
+        return start[hit], number[at[hit]]
+
+    def spell(self, data: np.ndarray, bounds: np.ndarray, weight: np.ndarray | None = None
+              ) -> tuple[np.ndarray, np.ndarray | None]:
+        """Marginal log probability of every word data[bounds[i]:bounds[i + 1]] over its segmentations.
+
+        With a weight per word, also how often each piece is expected in them.
+        """
+        values, n = byte_values(data), np.diff(bounds)
+        word = np.repeat(np.arange(len(n)), n)
+        place, left = np.arange(len(data)) - bounds[word], bounds[word + 1] - np.arange(len(data))
+        # A word has a node before each byte and one at its end; numbered by byte plus word.
+        begin, end = bounds[:-1] + np.arange(len(n)), bounds[1:] + np.arange(len(n))
+        forward = np.full(len(data) + len(n), -np.inf)
+        opening, arcs = [], []
+        if b"" in self.first:
+            opening.append((begin, np.full(len(n), list(self.first).index(b""))))
+        for length in range(1, self.longest + 1):
+            start = np.flatnonzero(left >= length)
+            at, piece = self._arcs(values, start[place[start] == 0], length, 0)
+            opening.append((at + word[at] + length, piece))
+            at, piece = self._arcs(values, start, length, 1)
+            arcs.append((at + word[at], at + word[at] + length, piece, place[at] + length))
+        for node, piece in opening:
+            forward[node] = self.score[piece]
+        source, target, piece, depth = (np.concatenate(column) for column in zip(*arcs))
+        order = np.argsort(depth, kind="stable")
+        source, target, piece, depth = source[order], target[order], piece[order], depth[order]
+        score = self.score[piece] + math.log1p(-self.stop)
+        # Arcs of one depth and length lead to different nodes, so they are added at once.
+        steps = np.flatnonzero(np.diff(depth * (self.longest + 1) + target - source, prepend=-1, append=-1))
+        steps = [slice(a, b) for a, b in zip(steps[:-1], steps[1:])]
+        for step in steps:
+            to = target[step]
+            forward[to] = np.logaddexp(forward[to], forward[source[step]] + score[step])
+        total = forward[end] + math.log(self.stop)
+        if weight is None:
+            return total, None
+        back = np.full(len(forward), -np.inf)
+        back[end] = math.log(self.stop)
+        for step in reversed(steps):
+            at = source[step]
+            back[at] = np.logaddexp(back[at], back[target[step]] + score[step])
+        owner = np.repeat(np.arange(len(n)), n + 1)
+        expected = np.bincount(piece, np.exp(forward[source] + score + back[target] - total[owner[source]]) * weight[owner[source]],
+                               len(self.score))
+        for node, piece in opening:
+            share = np.exp(self.score[piece] + back[node] - total[owner[node]]) * weight[owner[node]]
+            expected += np.bincount(piece, share, len(self.score))
+        return total, expected
+
+
+def _bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a text column without nulls, and where each text ends."""
+    column = column.cast(pa.large_string())
+    _, offsets, data = column.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
+    data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
+    return data[bounds[0]:bounds[-1]], bounds - bounds[0]
+
+
+def _pieces(model_path: str) -> tuple[list[bytes], list[bytes]]:
+    """The vocabulary's distinct pieces that begin a word, and those that continue one."""
     from sentencepiece import SentencePieceProcessor
     model = SentencePieceProcessor(model_file=model_path)
-    texts, starts = [], []
+    first, inner = {}, {}
     for i in range(model.get_piece_size()):
         piece = model.id_to_piece(i)
-        starts.append(piece.startswith(_MARK))
         if model.is_byte(i):
-            texts.append(bytes([int(piece[1:-1], 16)]))
-        else:
-            texts.append(b"" if model.is_control(i) or model.is_unknown(i) else piece.removeprefix(_MARK).encode())
-    return texts, starts
+            inner[bytes([int(piece[1:-1], 16)])] = None
+        elif piece.startswith(_MARK):
+            first[piece.removeprefix(_MARK).encode()] = None
+        elif not model.is_control(i) and not model.is_unknown(i):
+            inner[piece.encode()] = None
+    return list(first), list(inner)
 
 
-def learn_spelling(words: DataFrame, model_path: str) -> Spelling:
-    """Piece probabilities from one spelling of every distinct training word.
+def learn_spelling(words: DataFrame, model_path: str, rounds: int = 2) -> Spelling:
+    """Piece probabilities from all segmentations of all training words.
 
-    ``words`` has ``word``; the vocabulary's own segmentation is counted, and
-    half an occurrence is added to every piece, so any text can be spelled.
+    ``words`` has ``word`` and its count ``c``.  All pieces start alike, which
+    favours spellings of few pieces.  Each round counts how often a piece is
+    expected in the spellings of all words (expectation maximisation); half an
+    occurrence is added to each, so any text can be spelled.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from sentencepiece import SentencePieceProcessor
-        model = SentencePieceProcessor(model_file=model_path)
-        total = np.zeros(model.get_piece_size(), np.int64)
-        for batch in batches:
-            spelled = model.encode(batch.column(0).to_pylist(), num_threads=1)
-            total += np.bincount([i for ids in spelled for i in ids], minlength=len(total))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["piece", "n"])
-
-    texts, starts = _pieces(model_path)
-    counts = np.full(len(texts), 0.5)
-    # At most one row per piece of the vocabulary.
-    for piece, n in words.select("word").mapInArrow(count, "piece long, n long").groupBy("piece").sum("n").collect():
-        counts[piece] += n
-    begins = np.array(starts)
-    inside = np.array([not s and bool(t) for s, t in zip(starts, texts)])
-    first, inner = np.log(counts / counts[begins].sum()), np.log(counts / counts[inside].sum())
-    words_begun, pieces_used = counts[begins].sum(), counts[begins | inside].sum()
-    merged: dict[bytes, float] = {}
-    for i in np.flatnonzero(inside):
-        merged[texts[i]] = np.logaddexp(merged.get(texts[i], -np.inf), inner[i])
-    return Spelling({texts[i]: float(first[i]) for i in np.flatnonzero(begins)},
-                    {t: float(x) for t, x in merged.items()}, float(words_begun / pieces_used))
+    first, inner = _pieces(model_path)
+    counts, stop = np.ones(len(first) + len(inner)), 0.5
+    for done in range(rounds + 1):
+        score = np.log(counts)
+        score[:len(first)] -= math.log(counts[:len(first)].sum())
+        score[len(first):] -= math.log(counts[len(first):].sum())
+        spelling = Spelling(dict(zip(first, score.tolist())), dict(zip(inner, score[len(first):].tolist())), stop)
+        if done == rounds:
+            return spelling
+        shared = words.sparkSession.sparkContext.broadcast(spelling)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(len(shared.value.score))
+            for batch in batches:
+                if batch.num_rows:
+                    total += shared.value.spell(*_bytes(batch.column(0)), batch.column(1).to_numpy().astype(float))[1]
+            used = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["piece", "n"])
+
+        counts = np.full(len(counts), 0.5)
+        # At most one row per piece of the vocabulary.
+        for piece, n in words.select("word", "c").mapInArrow(count, "piece long, n double").groupBy("piece").sum("n").collect():
+            counts[piece] += n
+        stop = float(counts[:len(first)].sum() / counts.sum())
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -150,25 +216,20 @@ def score_documents(docs: DataFrame, model_path: str) -> DataFrame:
                        F.coalesce("held_out", F.lit(False)).alias("held_out"))
     words = materialize(count_words(docs), "words")
     n_docs = docs.where("not held_out").count()
-    row = words.agg(F.sum("c"), F.sum((F.col("c") > 0).cast("long")), F.sum((F.col("c") == 1).cast("long"))).first()
-    seen, distinct, once = (int(x or 0) for x in row)
+    row = words.agg(F.sum("c"), F.sum((F.col("c") > 0).cast("long"))).first()
+    seen, distinct = (int(x or 0) for x in row)
     n_train, n_distinct = seen + n_docs, distinct + (n_docs > 0)
     spelling = docs.sparkSession.sparkContext.broadcast(learn_spelling(words.where("c > 0"), model_path))
-    # Share of new words, as many as occurred once in training.
-    novel = (once + 1) / (seen + 2)
     end = (n_docs + 1) / (n_train + 2)
     log_base = math.log10(n_train + n_distinct + 1)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spell = spelling.value
         for batch in batches:
-            spelled = np.array([spell.log_probability(w.encode()) for w in batch.column(0).to_pylist()])
-            c = batch.column(2).to_numpy()
-            with np.errstate(divide="ignore"):
-                whole = np.log((1 - novel) * c / max(seen, 1))
-            score = (np.logaddexp(whole, spelled + math.log(novel)) + math.log1p(-end)) / math.log(10)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.log10(c + 1) - log_base), pa.array(score)],
-                                             names=["word", "n", "c", "base", "score"])
+            if batch.num_rows:
+                score = (spelling.value.spell(*_bytes(batch.column(0)))[0] + math.log1p(-end)) / math.log(10)
+                base = np.log10(batch.column(2).to_numpy() + 1) - log_base
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(base), pa.array(score)],
+                                                 names=["word", "n", "c", "base", "score"])
 
     scored = materialize(words.mapInArrow(weigh, "word string, n long, c long, base double, score double"), "words")
     often = most_frequent(scored, SHARED_WORDS).select("word", "c", "base", "score").toArrow()

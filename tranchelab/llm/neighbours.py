@@ -19,18 +19,20 @@ BLOCK_ROWS, BLOCK_QUERIES = 65_536, 8_192
 
 
 def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """(id, vector) of finite, non-zero vectors of the most common length.
+    """(id, vector) of finite, non-zero vectors.
 
-    Vectors that are null, all zero, hold a null or non-finite component or
-    have another length take no part.
+    Vectors that are null, all zero, or hold a null or non-finite component
+    take no part.  A vector shorter than the longest one is 0 in the
+    dimensions it lacks.
     """
     vector = F.col(vector_col).cast("array<double>")
     good = (vectors.select(F.col(id_col).cast("long").alias("id"), vector.alias("vector"))
             .where(F.col("id").isNotNull() & F.col("vector").isNotNull())
             .where(F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
             .where(F.exists("vector", lambda x: x != 0)))
-    length = good.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return good.where(F.size("vector") == (length.n if length else 0))
+    longest = good.agg(F.max(F.size("vector"))).first()[0] or 0
+    missing = F.array_repeat(F.lit(0.0), F.lit(longest) - F.size("vector"))
+    return good.withColumn("vector", F.concat("vector", missing))
 
 
 class OneBitCodes:

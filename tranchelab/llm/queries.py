@@ -58,11 +58,17 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
-def line_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens of every line of all documents."""
+def section_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and tokens of every line of all documents."""
     return token_counts.section_tokens(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.tiktoken"))
 
 
+def line_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens that start in each line, counted from 1, of all documents with any text."""
+    return section_tokens(spark, folder).where("n_chars > 0").select(
+        "doc_id", (F.col("section") + 1).alias("line"), F.col("n_tokens").cast("long").alias("tokens"))
+
+
 def source_weights(docs: DataFrame) -> DataFrame:
     """Weights 1, 2, 3, repeating over the sources by code point, null last."""
     names = docs.select("source").distinct()

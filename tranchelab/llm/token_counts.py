@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,19 +17,35 @@ RULES = ("first", "share")
 _encodings: dict = {}
 
 
+# White space beyond this length is encoded apart: the pattern's look-ahead overflows on very long runs.
+_LONG_RUN = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
 def _encoding(path: str):
-    """The encoding of a rank file and the length in bytes of each token."""
+    """The encoding of a rank file, one that merges a whole text as a single piece, and each token's bytes."""
     if path not in _encodings:
         import tiktoken
         with open(path, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         lengths = np.zeros(max(ranks.values()) + 1, np.int64)
         lengths[list(ranks.values())] = [len(token) for token in ranks]
-        encoding = tiktoken.Encoding("sections", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        _encodings[path] = encoding, lengths
+        _encodings[path] = *(tiktoken.Encoding("sections", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+                             for pattern in (PATTERN, r"(?s:.+)")), lengths
     return _encodings[path]
 
 
+def token_ends(text: str, path: str) -> np.ndarray:
+    """Where each token of a text ends, in bytes."""
+    encoding, merging, lengths = _encoding(path)
+    ids, at = [], 0
+    for run in _LONG_RUN.finditer(text):
+        # The last white space before a word is cut off with the word.
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[at:run.start()]) + merging.encode_ordinary(text[run.start():end])
+        at = end
+    return np.cumsum(lengths[ids + encoding.encode_ordinary(text[at:])])
+
+
 def tokens_by_section(ends: np.ndarray, sections: np.ndarray, rule: str) -> np.ndarray:
     """Tokens of every section, from the ends of consecutive tokens and sections.
 
@@ -57,7 +74,6 @@ def section_tokens(docs: DataFrame, rank_path: str, rule: str = "first") -> Data
         raise ValueError(f"rule must be one of {RULES}")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, lengths = _encoding(rank_path)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
@@ -67,7 +83,7 @@ def section_tokens(docs: DataFrame, rank_path: str, rule: str = "first") -> Data
                     lines = [line + "\n" for line in lines[:-1]] + [lines[-1]] * (len(lines) == 1 or lines[-1] != "")
                     n_chars = np.array([len(line) for line in lines])
                     if text:
-                        ends = np.cumsum(lengths[encoding.encode_ordinary(text)])
+                        ends = token_ends(text, rank_path)
                         sections = np.cumsum([len(line.encode()) for line in lines])
                         found = tokens_by_section(ends, sections, rule)
                     else:

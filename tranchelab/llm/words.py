@@ -47,6 +47,11 @@ _BYTE_VALUES = mix(np.arange(1, 257))
 _LOWER_VALUES = _BYTE_VALUES[_LOWER]
 
 
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """What ``range_hashes`` adds up for each byte."""
+    return _BYTE_VALUES[data]
+
+
 def _power_table(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64, kept between calls."""
     table = _powers.get(base)
