@@ -76,6 +76,17 @@ def contributor_accuracy(quotes: DataFrame, contributors: DataFrame, days: int =
             .select("contributor", "status", "bids", "followed", "median_error", "median_abs_error"))
 
 
+def prices_before(days: DataFrame, prices: DataFrame) -> DataFrame:
+    """(root, day, batch, evaluated): the mean bid of the latest market date before each (root, day) that has one."""
+    by_date = Window.partitionBy("root", "batch").orderBy("market_date")
+    evaluated = (prices.withColumn("bid", finite("price_bid")).where(F.col("bid").isNotNull())
+                 .groupBy(F.col("sec_id").alias("root"), "batch", "market_date")
+                 .agg(F.avg("bid").alias("evaluated"))
+                 .withColumn("until", F.lead("market_date").over(by_date)))
+    valid = (F.col("day") > F.col("market_date")) & (F.col("until").isNull() | (F.col("day") <= F.col("until")))
+    return days.join(evaluated, "root").where(valid).select("root", "day", "batch", "evaluated")
+
+
 def price_backtest(trades: DataFrame, prices: DataFrame, universe: DataFrame) -> DataFrame:
     """Per sector and batch: errors of evaluated prices against later trades.
 
@@ -84,14 +95,7 @@ def price_backtest(trades: DataFrame, prices: DataFrame, universe: DataFrame) ->
     price per root, day and batch, found from the distinct trading days.
     """
     trades = trades.withColumn("day", F.to_date("ts")).where(F.col("price").isNotNull())
-    by_date = Window.partitionBy("root", "batch").orderBy("market_date")
-    evaluated = (prices.withColumn("bid", finite("price_bid")).where(F.col("bid").isNotNull())
-                 .groupBy(F.col("sec_id").alias("root"), "batch", "market_date")
-                 .agg(F.avg("bid").alias("evaluated"))
-                 .withColumn("until", F.lead("market_date").over(by_date)))
-    valid = (F.col("day") > F.col("market_date")) & (F.col("until").isNull() | (F.col("day") <= F.col("until")))
-    known = (trades.select("root", "day").distinct().join(evaluated, "root").where(valid)
-             .select("root", "day", "batch", "evaluated"))
+    known = prices_before(trades.select("root", "day").distinct(), prices)
     sectors = universe.select(F.col("sec_id").alias("root"), "sector")
     errors = (trades.join(known, ["root", "day"]).join(sectors, "root")
               .select("sector", "batch", (F.col("evaluated") - F.col("price")).alias("error")))

@@ -13,6 +13,31 @@ def _finite(value: Column) -> Column:
     return value.isNotNull() & ~F.isnan(value) & (F.abs(value) != float("inf"))
 
 
+def _terms(wal: Column, floater_margin: Column, index_rate: float) -> tuple[Column, Column]:
+    """Number of quarters and the coupon of each."""
+    return F.greatest(F.lit(1.0), F.floor(4 * wal + 0.5).cast("double")), (index_rate + floater_margin) / 4
+
+
+def _worth(coupon: Column, quarters: Column, log_divisor: Column) -> Column:
+    """All payments, each divided once per quarter until paid."""
+    annuity = F.when(log_divisor == 0, quarters).otherwise(-F.expm1(-quarters * log_divisor) / F.expm1(log_divisor))
+    return coupon * annuity + 100 * F.exp(-quarters * log_divisor)
+
+
+def price_of_margin(margin, wal, floater_margin, index_rate: float) -> Column:
+    """The price at which a bond has the discount margin ``margin``; see ``discount_margin``.
+
+    Null when an input is null or not finite, when wal is not above zero, or
+    when no price above zero has that margin.
+    """
+    margin, wal, floater_margin = (F.col(c).cast("double") for c in (margin, wal, floater_margin))
+    quarters, coupon = _terms(wal, floater_margin, index_rate)
+    rate = (index_rate + margin / 100) / 400
+    usable = _finite(margin) & _finite(wal) & _finite(floater_margin) & (wal > 0) & (rate > -1)
+    price = F.when(usable, _worth(coupon, quarters, F.log1p(rate)))
+    return F.when(_finite(price) & (price > 0), price)
+
+
 def discount_margin(price, wal, floater_margin, index_rate: float) -> Column:
     """Discount margin in basis points of a bond with quarterly coupons.
 
@@ -26,15 +51,9 @@ def discount_margin(price, wal, floater_margin, index_rate: float) -> Column:
     The search runs over the logarithm of a quarter's divisor.
     """
     price, wal, floater_margin = (F.col(c).cast("double") for c in (price, wal, floater_margin))
-    quarters = F.greatest(F.lit(1.0), F.floor(4 * wal + 0.5).cast("double"))
-    coupon = (index_rate + floater_margin) / 4
+    quarters, coupon = _terms(wal, floater_margin, index_rate)
     last = coupon + 100
 
-    def value(log_divisor):
-        annuity = F.when(log_divisor == 0, quarters).otherwise(
-            -F.expm1(-quarters * log_divisor) / F.expm1(log_divisor))
-        return coupon * annuity + 100 * F.exp(-quarters * log_divisor)
-
     # With a negative coupon, half of the last payment outweighs all others from this divisor on.
     owed = F.greatest(-coupon, F.lit(0.0))
     low = -F.greatest(F.log((100 + owed) / (100 - owed)), F.log(2 * price / last) / quarters, F.lit(0.0)) - 1
@@ -42,7 +61,7 @@ def discount_margin(price, wal, floater_margin, index_rate: float) -> Column:
 
     def halve(bracket, _):
         middle = (bracket["low"] + bracket["high"]) / 2
-        above = value(middle) > price
+        above = _worth(coupon, quarters, middle) > price
         return F.struct(F.when(above, middle).otherwise(bracket["low"]).alias("low"),
                         F.when(above, bracket["high"]).otherwise(middle).alias("high"))
 
