@@ -31,9 +31,12 @@ def test_quote_scan_gets_the_window_filter_and_needed_columns(spark, small_folde
     t = Tables(spark, small_folder)
     plan = _plan(quote_job.daily_colors(t))
     scans = [line for line in plan.splitlines() if "dealer_quotes" in line]
-    assert len(scans) == 1
-    assert "GreaterThanOrEqual(ts" in scans[0] and "LessThanOrEqual(ts" in scans[0]
-    assert "spread_bid" not in scans[0] and "benchmark" not in scans[0]
+    # One scan for the distinct identifiers, one for the quotes.
+    assert len(scans) == 2
+    for scan in scans:
+        assert "GreaterThanOrEqual(ts" in scan and "LessThanOrEqual(ts" in scan
+        assert "spread_bid" not in scan and "benchmark" not in scan
+    assert sum("message_id" in scan.split("ReadSchema")[1] for scan in scans) == 1
 
 
 def test_sheet_pivots_only_wanted_attributes(spark, small_folder):

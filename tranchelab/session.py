@@ -46,14 +46,17 @@ def build_session(master: str = "local[*]", app: str = "tranchelab",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    This is the session's checkpoint directory.  A session that sets none
-    uses a folder under the SQL warehouse, which all executors share too.
+    This is the session's checkpoint directory.  A local session that sets
+    none uses a folder under its SQL warehouse; on a cluster, where that may
+    be on one machine's disk, a missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
-        configured = (spark.conf.get("spark.checkpoint.dir", None)
-                      or spark.conf.get("spark.sql.warehouse.dir") + "/_work")
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        configured = configured or spark.conf.get("spark.sql.warehouse.dir") + "/_work"
         sc.setCheckpointDir(configured)
         current = sc.getCheckpointDir() or configured
     return current.rstrip("/")
@@ -77,20 +80,29 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     This cuts lineage like a reliable checkpoint but computes the plan only
     once, and the read-back carries file-size statistics, so the planner can
     size later joins.  A lost executor only means re-reading files.
-    ``release`` removes the folder when nothing needs it any more.
+    ``release`` removes the folder when nothing needs it any more, and the
+    end of the application removes all that are left.
     """
     spark = df.sparkSession
     path = work_folder(spark, f"tmp/{name}", unique=True)
     df.write.parquet(path)
+    files, folder = _place(spark, path)
+    files.deleteOnExit(folder)
     stored = spark.read.schema(df.schema).parquet(path)
     _written[id(stored)] = (stored, path)
     return stored
 
 
+def _place(spark: SparkSession, path: str):
+    """The file system of a path, and the path in its terms."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
 def release(*tables: DataFrame) -> None:
     """Delete the folders of tables that ``materialize`` wrote in this process."""
     for df in tables:
         _, path = _written.pop(id(df), (None, None))
         if path:
-            target = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
-            target.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(target, True)
+            files, folder = _place(df.sparkSession, path)
+            files.delete(folder, True)
