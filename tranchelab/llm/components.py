@@ -23,9 +23,13 @@ def local_roots(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         root = new
 
 
-def _nearest(pairs: DataFrame) -> DataFrame:
-    """Smallest neighbour of every ``a``, itself included."""
-    return pairs.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
+def nearest(pairs: DataFrame) -> DataFrame:
+    """Smallest neighbour ``root`` of every ``a``, itself included, as a stored table.
+
+    Joined to an aggregate of themselves, pairs stay in the aggregate's
+    partitions.  With the aggregate stored, Spark can split the pairs of a hub.
+    """
+    return materialize(pairs.groupBy("a").agg(F.least("a", F.min("b")).alias("root")), "nearest")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -37,23 +41,24 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Large-star and small-star steps alternate until every component is a star
     around its smallest id, which takes few rounds even for long chains.  A
-    round joins each id to its smallest neighbour, so a hub with very many
-    links is pre-aggregated and its rows can be split over tasks.
+    round joins each id to its smallest neighbour, which is stored first, so the
+    links of a hub are pre-aggregated and then split over tasks.
     """
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     edges = materialize(links.where("a <> b").distinct(), "links")
     state = None
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        around = nearest(both)
         large = materialize(
-            both.join(_nearest(both), "a").where("b > a")
+            both.join(around, "a").where("b > a")
             .select(F.col("b").alias("a"), F.col("root").alias("b")).distinct(), "links")
-        roots = _nearest(large)
+        roots = nearest(large)
         small = (large.join(roots, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
                  .union(roots.select("a", F.col("root").alias("b")))
                  .where("a <> b").distinct())
         following = materialize(small, "links")
-        release(edges, large)
+        release(edges, around, large, roots)
         edges = following
         new_state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if new_state == state or not new_state[0]:
