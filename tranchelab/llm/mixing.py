@@ -50,11 +50,13 @@ def mix_sources(docs: DataFrame, sources: DataFrame, max_epochs: float = 3.0, se
     columns named like the new ones are replaced.
 
     A source whose target is 2.3 times its size has every document twice and
-    a sample of 30% a third time.  The sample takes evenly spaced documents
-    of the source ordered by size, in groups of about ten thousand, and of
-    ``phases`` possible offsets the one that comes nearest to the target, so
-    the words taken miss it by little even where a few long documents hold
-    most of a source.  The same rows and seed give the same sample.
+    a sample of 30% a third time.  For the sample, documents are ordered by
+    size class (four to a doubling) and within a class by chance, in groups
+    of about ten thousand.  It takes evenly spaced ones, and of ``phases``
+    possible offsets the one that comes nearest to the target, so the words
+    taken miss it by little even where a few long documents hold most of a
+    source.  The same rows and seed give the same sample, another seed gives
+    another one.
     """
     docs = docs.drop("source_size", "target", "repeats")
     size = F.coalesce("size", F.lit(0)).alias("_size")
@@ -68,10 +70,11 @@ def mix_sources(docs: DataFrame, sources: DataFrame, max_epochs: float = 3.0, se
 
     place = F.xxhash64(F.lit(seed), *[F.col(c) for c in ("doc_id", "size") if c in docs.columns])
     group = Window.partitionBy("_key", "_group")
+    size_class = F.floor(4 * F.log2(F.greatest("_size", F.lit(0)) + F.lit(1)))
     # The row travels as one value, so its columns cannot clash with those used here.
     placed = (docs.select(key, size, place.alias("_hash"), F.struct("*").alias("_row")).join(plan, "_key")
               .withColumn("_group", F.pmod("_hash", F.ceil(F.col("_n") / _GROUP)))
-              .withColumn("_position", F.row_number().over(group.orderBy("_size", "_hash"))))
+              .withColumn("_position", F.row_number().over(group.orderBy(size_class, "_hash"))))
     position, share = F.col("_position"), F.col("_share")
     taken = F.array(*[F.sum(F.col("_size") * _picked(position, share, i / phases)) for i in range(phases)])
     misses = F.transform("_taken", lambda x: F.abs(x - F.col("_wanted")))
