@@ -8,7 +8,10 @@ whose prefix holds common shingles, and would meet many others by them, get
 a longer prefix and must share more of it before their sets are compared.
 
 Documents that meet are compared in blocks, which return a spanning set of
-links rather than all pairs, so a large group of near copies stays cheap.
+links rather than all pairs.  In a large group of near copies all blocks meet.
+There, documents are first compared among those with the same smallest or
+largest hash, which connects nearly all of them at a cost in proportion to
+their number; blocks of documents that are connected already are then left out.
 """
 
 from __future__ import annotations
@@ -32,8 +35,10 @@ KNOWN_SHINGLES = 1_000_000
 BLOCK, BROADCAST_IDS = 64, 2_000_000
 # Shingles that a task sorts at a time, which bounds its temporary arrays.
 HELD_SHINGLES = 1_000_000
-# Shingles are counted by the first _BUCKET_BITS + 32 bits of their hash.
-_BUCKET_BITS = 10
+# More documents than this with one smallest or largest hash are compared first.
+LARGE_GROUP = 4 * BLOCK
+# Bytes of text whose shingles one group counts, once there are 1,024 groups.
+GROUP_BYTES = 1 << 26
 
 
 def _shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -51,11 +56,18 @@ def _shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
                 yield short[row:row + min(n_words[row], 1)]
 
 
-def _short_key(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(32 - _BUCKET_BITS)).view(np.int64)
+def _short_key(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """The first ``bits`` + 32 bits of each hash, by which shingles are counted."""
+    return (shingles >> np.uint64(32 - bits)).view(np.int64)
 
 
-def _shingle_counts(docs: DataFrame, size: int) -> DataFrame:
+def _group_bits(docs: DataFrame) -> int:
+    """Bits that number the counting groups, so that a group's size stays the same as texts grow."""
+    size = docs.agg(F.sum(F.octet_length("text").cast("double"))).first()[0] or 1
+    return int(np.clip(np.ceil(np.log2(size / GROUP_BYTES)), 10, 31))
+
+
+def _shingle_counts(docs: DataFrame, size: int, bits: int) -> DataFrame:
     """(key, n) of the shingles that occur in more than one document.
 
     Tasks pass sorted arrays of 32-bit keys per bucket instead of one row per
@@ -64,9 +76,9 @@ def _shingle_counts(docs: DataFrame, size: int) -> DataFrame:
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(sets: list[np.ndarray]) -> pa.RecordBatch:
-            keys, counts = np.unique(_short_key(np.concatenate(sets)), return_counts=True)
-            cuts = np.searchsorted(keys, np.arange((1 << _BUCKET_BITS) + 1, dtype=np.int64) << 32)
-            cut = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+            keys, counts = np.unique(_short_key(np.concatenate(sets), bits), return_counts=True)
+            buckets, starts = np.unique(keys >> 32, return_index=True)
+            cut = [(k, slice(a, b)) for k, a, b in zip(buckets, starts, [*starts[1:], len(keys)])]
             low, counts = (keys & 0xFFFFFFFF).astype("<u4"), counts.astype("<u4")
             return pa.RecordBatch.from_arrays(
                 [pa.array([k for k, _ in cut], pa.int32()), pa.array([low[s].tobytes() for _, s in cut], pa.binary()),
@@ -125,6 +137,37 @@ def _shared(values: np.ndarray, row: np.ndarray, n_rows: int) -> np.ndarray:
     return total
 
 
+def _in_blocks(docs: DataFrame) -> DataFrame:
+    """Add ``block``, which about BLOCK documents with one ``home`` have in common."""
+    homes = materialize(docs.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")), "homes")
+    part = F.pmod(F.xxhash64("home", "doc_id"), F.col("blocks"))
+    return docs.join(homes, "home").withColumn("block", F.xxhash64("home", part)).drop("blocks")
+
+
+def _meetings(blocked: DataFrame) -> DataFrame:
+    """(shingle, block, crowd, count) of prefix shingles that documents share.
+
+    Shingles that occur in one crowd only are left out.
+    """
+    met = (blocked.select("block", "crowd", F.explode("prefix").alias("shingle"))
+           .groupBy("shingle", "block", "crowd").count())
+    again = (met.groupBy("shingle")
+             .agg(F.sum("count").alias("docs"), F.min("crowd").alias("low"), F.max("crowd").alias("high"),
+                  (F.count("crowd") < F.count(F.lit(1))).alias("others"))
+             .where("docs > 1 and (others or low < high)"))
+    return materialize(met.join(again.select("shingle"), "shingle").select("shingle", "block", "crowd", "count"), "met")
+
+
+def _meeting_blocks(met: DataFrame) -> DataFrame:
+    """Pairs (low, high) of blocks that share a shingle and are not of one crowd."""
+    low = met.select("shingle", F.col("block").alias("low"), F.col("crowd").alias("low_crowd"), "count")
+    high = met.select("shingle", F.col("block").alias("high"), F.col("crowd").alias("high_crowd"))
+    return materialize(low.join(high, "shingle")
+                       .where("low < high or low = high and count > 1")
+                       .where("low_crowd is null or high_crowd is null or low_crowd <> high_crowd")
+                       .select("low", "high").distinct(), "pairs")
+
+
 def jaccard_components(docs: DataFrame, percent: int = 85, size: int = 4) -> DataFrame:
     """Group documents that a chain of similar pairs connects.
 
@@ -140,7 +183,8 @@ def jaccard_components(docs: DataFrame, percent: int = 85, size: int = 4) -> Dat
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    counts = materialize(_shingle_counts(docs, size), "shingles")
+    bits = _group_bits(docs)
+    counts = materialize(_shingle_counts(docs, size, bits), "shingles")
     known = most_frequent(counts, KNOWN_SHINGLES).orderBy("key").toArrow()
     order = spark.sparkContext.broadcast((bit_table(counts, "key"), known["key"].to_numpy(),
                                           np.log2(known["n"].to_numpy()).astype(np.int8)))
@@ -152,9 +196,9 @@ def jaccard_components(docs: DataFrame, percent: int = 85, size: int = 4) -> Dat
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated, keys, classes = order.value
         for batch in small_batches(batches):
-            n, digest, prefixes, must_share, home = [], [], [], [], []
+            n, digest, prefixes, must_share, home, ends = [], [], [], [], [], []
             for shingles in _shingle_sets(batch.column(1), size):
-                key = _short_key(shingles)
+                key = _short_key(shingles, bits)
                 level = in_table(repeated, key).astype(np.int8)
                 at = np.minimum(np.searchsorted(keys, key), max(len(keys) - 1, 0))
                 if len(keys):
@@ -167,19 +211,23 @@ def jaccard_components(docs: DataFrame, percent: int = 85, size: int = 4) -> Dat
                 prefix = rarest[:length + share - 1]
                 prefix = prefix[level[prefix] > 0]
                 n.append(len(shingles))
-                digest.append(shingles.tobytes() and np.array([shingles.sum(), mix(shingles).sum()]).tobytes())
+                mixed = mix(shingles)
+                digest.append(shingles.tobytes() and np.array([shingles.sum(), mixed.sum()]).tobytes())
+                ends.append([shingles[0], shingles[-1], mixed.min()] if len(shingles) else [])
                 prefixes.append(shingles[prefix].view(np.int64))
                 must_share.append(share)
                 home.append(int(prefixes[-1][-1]) if len(prefix) else None)
-            ends = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
+            cuts = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
             flat = np.concatenate([np.zeros(0, np.int64), *prefixes])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n, pa.int64()), pa.array(digest, pa.binary()),
-                 pa.ListArray.from_arrays(ends, flat), pa.array(must_share, pa.int32()), pa.array(home, pa.int64())],
-                names=["doc_id", "n", "digest", "prefix", "share", "home"])
+                 pa.ListArray.from_arrays(cuts, flat), pa.array(must_share, pa.int32()), pa.array(home, pa.int64()),
+                 pa.array([np.array(e, np.uint64).view(np.int64) for e in ends], pa.list_(pa.int64()))],
+                names=["doc_id", "n", "digest", "prefix", "share", "home", "ends"])
 
     profiles = materialize(docs.mapInArrow(
-        profile, "doc_id long, n long, digest binary, prefix array<long>, share int, home long"), "profiles")
+        profile, "doc_id long, n long, digest binary, prefix array<long>, share int, home long, ends array<long>"),
+        "profiles")
     # Equal sets are linked to the smallest id among them, which stands for all.
     first = materialize(profiles.where("n > 0 and doc_id is not null").groupBy("digest")
                         .agg(F.min("doc_id").alias("first")), "first")
@@ -187,22 +235,11 @@ def jaccard_components(docs: DataFrame, percent: int = 85, size: int = 4) -> Dat
     distinct = (profiles.where("home is not null")
                 .join(first.select("digest", F.col("first").alias("doc_id")), ["digest", "doc_id"], "left_semi")
                 .dropDuplicates(["doc_id"]))
-    # A block holds documents with one home, the commonest shingle of their prefix.
-    homes = distinct.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    blocked = materialize(
-        distinct.join(homes, "home")
-        .select("doc_id", "n", "share", "prefix",
-                F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))).alias("block")), "blocks")
-    met = blocked.select("block", F.explode("prefix").alias("shingle")).groupBy("block", "shingle").count()
-    again = met.groupBy("shingle").agg(F.sum("count").alias("docs")).where("docs > 1")
-    met = materialize(met.join(again, "shingle").select("shingle", "block", "count"), "met")
-    pairs = (met.select("shingle", F.col("block").alias("low"), "count")
-             .join(met.select("shingle", F.col("block").alias("high")), "shingle")
-             .where("low < high or low = high and count > 1").select("low", "high").distinct())
-    pairs = materialize(pairs, "pairs")
-    sides = materialize(pairs.select("low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("block")),
-                        "sides")
-    members = materialize(blocked.join(sides.select("block").distinct(), "block", "left_semi"), "members")
+    # A document's home is the commonest shingle of its prefix.
+    blocked = materialize(_in_blocks(distinct.select("doc_id", "n", "share", "prefix", "home", "ends"))
+                          .withColumn("crowd", F.lit(None).cast("long")), "blocks")
+    met = _meetings(blocked)
+    members = materialize(blocked.join(met.select("block").distinct(), "block", "left_semi"), "members")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -214,6 +251,7 @@ def jaccard_components(docs: DataFrame, percent: int = 85, size: int = 4) -> Dat
         ids = F.broadcast(ids)
     texts = docs.join(ids, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, shingles binary")
     loaded = materialize(members.join(texts, "doc_id"), "members")
+    compared = ["doc_id", "n", "share", "prefix", "shingles"]
 
     def verify(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         share, ids = rows["share"].to_numpy(), rows["doc_id"].to_numpy()
@@ -229,8 +267,30 @@ def jaccard_components(docs: DataFrame, percent: int = 85, size: int = 4) -> Dat
         tied = np.flatnonzero(root != np.arange(len(some)))
         return pd.DataFrame({"a": ids[some[tied]], "b": ids[some[root[tied]]]})
 
-    links = sides.join(loaded, "block").groupBy("low", "high").applyInPandas(verify, "a long, b long")
-    groups = connected_components(links.union(copies))
+    links = copies
+    ends = loaded.select("doc_id", F.posexplode("ends").alias("end", "hash")).select(
+        "doc_id", F.xxhash64("end", "hash").alias("home"))
+    large = materialize(ends.groupBy("home").count().where(F.col("count") > LARGE_GROUP).select("home"), "large")
+    if not large.isEmpty():
+        first_met = materialize(_in_blocks(ends.join(large, "home", "left_semi")).select("doc_id", "block"),
+                                "first-met")
+        found = connected_components(first_met.join(loaded.select(*compared), "doc_id")
+                                     .groupBy("block").applyInPandas(verify, "a long, b long"))
+        links = links.union(found.select("id", "component_id"))
+        # A crowd is a connected group that fills blocks of its own.
+        crowds = materialize(found.groupBy("component_id").count().where(F.col("count") >= BLOCK)
+                             .select("component_id"), "crowds")
+        crowded = materialize(found.join(crowds, "component_id").select(
+            F.col("id").alias("doc_id"), F.col("component_id").alias("crowd")), "crowded")
+        home = F.when(F.col("crowd").isNull(), F.col("home")).otherwise(F.xxhash64("home", "crowd"))
+        blocked = materialize(_in_blocks(loaded.select("doc_id", "prefix", "home").join(crowded, "doc_id", "left")
+                                         .withColumn("home", home)), "blocks")
+        met = _meetings(blocked)
+    pairs = _meeting_blocks(met)
+    sides = pairs.select("low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("block"))
+    wanted = sides.join(blocked.select("doc_id", "block"), "block").join(loaded.select(*compared), "doc_id")
+    links = links.union(wanted.groupBy("low", "high").applyInPandas(verify, "a long, b long"))
+    groups = connected_components(links)
     return (profiles.select("doc_id", F.col("n").alias("n_shingles"))
             .join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
