@@ -70,6 +70,19 @@ def test_all_pairs_are_found_on_request(vectors, monkeypatch):
     assert [found[i] for i in range(600)] == ((unit @ unit.T >= 0.9).sum(1) - 1).tolist()
 
 
+def test_pairs_at_the_threshold_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "TILE", 32)
+    a, b = np.random.default_rng(3).standard_normal((2, 500, 64))
+    a /= np.linalg.norm(a, axis=1)[:, None]
+    b -= (a * b).sum(1)[:, None] * a
+    b = 0.901 * a + np.sqrt(1 - 0.901 ** 2) * b / np.linalg.norm(b, axis=1)[:, None]
+    table = spark.createDataFrame(list(enumerate(np.vstack([a, b]).tolist())), "vec_id long, embedding array<double>")
+    found = near_vectors.near_duplicates(table).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (1, i % 500) for i in range(1000)}
+    most = near_vectors.near_duplicates(table, recall=0.98).where("n_links = 1").count()
+    assert 900 < most <= 1000
+
+
 def test_no_usable_vector(vectors):
     found = near_vectors.near_duplicates(vectors.where("vec_id >= 901 and vec_id <= 903")).collect()
     assert [(r.n_links, r.kept) for r in found] == [(0, True)] * 3

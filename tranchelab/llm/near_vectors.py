@@ -5,16 +5,20 @@ carry most of every inner product.  Two tiles are compared a few axes at a
 time; what the remaining axes can add is bounded by the vectors' suffix
 norms, and pairs that cannot reach the threshold any more are dropped.
 
-Tiles hold vectors on the same side of several random planes.  A number of
-such tilings together bring ``recall`` of the pairs at the threshold (closer
-pairs more often) into one tile, without comparing all with all.  A recall of
-1 uses no planes: all parts of the table meet, and every pair is found.
+All parts of the table meet, two in a task, and every pair is found.  The work
+grows with the square of the table, a task's memory does not.
+
+For tables too large for that, a ``recall`` below 1 compares only tiles, which
+hold vectors on the same side of several random planes.  A number of such
+tilings together bring that share of the pairs at the threshold (closer pairs
+more often) into one tile.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -26,8 +30,12 @@ from tranchelab.llm.components import connected_components, local_roots
 from tranchelab.llm.neighbours import usable_vectors
 from tranchelab.session import materialize
 
-# Vectors of an average tile, and the most that one task loads per side.
+# Vectors of an average tile.
 TILE = 4096
+# Numbers in the vectors that one task loads per side (16 MB), and parts that keep many tasks busy.
+PART_NUMBERS, PARTS = 1 << 21, 6
+# Vectors of either side that are multiplied at a time.
+ROWS, COLUMNS = 512, 1024
 
 
 def principal_axes(vectors: DataFrame) -> np.ndarray:
@@ -62,19 +70,23 @@ def close_pairs(a: np.ndarray, b: np.ndarray, threshold: float, step: int = 16
     def suffix(x: np.ndarray, at: int) -> np.ndarray:
         return np.sqrt((x[:, at:] ** 2).sum(1))
 
-    slack = 1e-9
-    so_far = a[:, :step] @ b[:, :step].T
-    i, j = np.nonzero(so_far + np.outer(suffix(a, step), suffix(b, step)) >= threshold - slack)
-    total = so_far[i, j]
-    for at in range(step, a.shape[1], step):
+    def most(x: np.ndarray) -> np.ndarray:
+        """Factors of the largest inner product that the first axes leave possible."""
+        return np.column_stack([x[:, :step], suffix(x, step)]).astype(np.float32)
+
+    # Single precision is off by less than its slack; the pairs left are added up in double.
+    slack, single_slack = 1e-9, 1e-5
+    i, j = np.nonzero(most(a) @ most(b).T >= threshold - single_slack)
+    total = np.zeros(len(i))
+    for at in range(0, a.shape[1], step):
         total = total + np.einsum("ij,ij->i", a[i, at:at + step], b[j, at:at + step])
         near = total + suffix(a, at + step)[i] * suffix(b, at + step)[j] >= threshold - slack
         i, j, total = i[near], j[near], total[near]
     return i, j
 
 
-def near_duplicates(vectors: DataFrame, threshold: float = 0.9, recall: float = 0.98, seed: int = 0) -> DataFrame:
-    """Link vectors whose cosine is at least ``threshold``.
+def near_duplicates(vectors: DataFrame, threshold: float = 0.9, recall: float = 1, seed: int = 0) -> DataFrame:
+    """Link vectors whose cosine is at least ``threshold``: all of them, or with a lower ``recall`` most.
 
     Returns one row per (vec_id, embedding) row: vec_id, n_links (other rows
     found linked to it), component_id (smallest vec_id reachable by links)
@@ -116,10 +128,15 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, recall: float =
     placed = (distinct.select("vector", "id", "copies").mapInArrow(locate, schema)
               .withColumn("tile", F.explode("tiles")).drop("tiles"))
     # A tile with too many rows is cut into parts, and every two parts meet in one task.
-    sizes = placed.groupBy("tile").agg(F.ceil(F.count(F.lit(1)) / (2 * TILE)).alias("parts"))
+    if planes:
+        sizes = placed.groupBy("tile").agg(F.ceil(F.count(F.lit(1)) / (2 * TILE)).alias("parts"))
+        placed = placed.join(sizes, "tile")
+    else:
+        parts = max(math.ceil(n * len(axes) / PART_NUMBERS), min(PARTS, math.ceil(n / TILE)))
+        placed = placed.withColumn("parts", F.lit(parts))
     part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     others = F.sequence(F.lit(0), F.col("parts").cast("int") - 1)
-    met = (placed.join(sizes, "tile").withColumn("part", part).withColumn("other", F.explode(others))
+    met = (placed.withColumn("part", part).withColumn("other", F.explode(others))
            .select("tile", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
                    "part", "id", "copies", "vector"))
 
@@ -132,16 +149,20 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, recall: float =
         home, copies, ids = codes(original), rows["copies"].to_numpy(), rows["id"].to_numpy()
         tiling, links = tile % tilings, np.zeros(len(rows), np.int64)
         found = []
-        for at in range(0, len(left), 512):
-            i, j = close_pairs(turned[left[at:at + 512]], turned[right], threshold)
-            i, j = left[i + at], right[j]
+        for at, to in product(range(0, len(left), ROWS), range(0, len(right), COLUMNS)):
+            i, j = close_pairs(turned[left[at:at + ROWS]], turned[right[to:to + COLUMNS]], threshold)
+            i, j = left[i + at], right[j + to]
             if low == high:
                 i, j = i[i < j], j[i < j]
             exact = np.concatenate([np.einsum("ij,ij->i", unit[i[k:k + 100_000]], unit[j[k:k + 100_000]])
                                     for k in range(0, len(i), 100_000)] or [np.zeros(0)])
-            # A pair that already met in an earlier tiling was counted there.
-            new = (exact >= threshold) & (home[i, :tiling] != home[j, :tiling]).all(axis=1)
+            new = exact >= threshold
+            if tiling:
+                # A pair that already met in an earlier tiling was counted there.
+                new &= (home[i, :tiling] != home[j, :tiling]).all(axis=1)
             i, j = i[new], j[new]
+            if not len(i):
+                continue
             links += np.bincount(i, copies[j], len(rows)).astype(np.int64)
             links += np.bincount(j, copies[i], len(rows)).astype(np.int64)
             # A spanning star of the links so far is all that connects them.
