@@ -5,7 +5,9 @@ sets are put in one order, rarest shingles first.  Two sets that are similar
 enough share at least one shingle among their first few, the prefix; and when
 both prefixes are k - 1 shingles longer, they share at least k.  Documents
 whose prefix holds common shingles, and would meet many others by them, get
-a longer prefix and must share more of it before their sets are compared.
+a longer prefix and must share more of it before their sets are compared.  Each
+must share a few shingles at least, as two texts of a large table often share a
+single one by chance.
 
 Documents that meet are compared in blocks, which return a spanning set of
 links rather than all pairs.  In a large group of near copies all blocks meet.
@@ -25,9 +27,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tranchelab.llm.components import connected_components, local_roots
-from tranchelab.llm.tables import bit_table, in_table, most_frequent
+from tranchelab.llm.tables import MOST_BITS, bit_table, in_table, most_frequent
 from tranchelab.llm.words import mix, range_hashes, small_batches, split_words, text_chunks
-from tranchelab.session import materialize
+from tranchelab.session import materialize, release
 
 # Shingles whose frequency every task knows; all others count as rare.
 KNOWN_SHINGLES = 1_000_000
@@ -35,6 +37,8 @@ KNOWN_SHINGLES = 1_000_000
 BLOCK, BROADCAST_IDS = 64, 2_000_000
 # Shingles that a task sorts at a time, which bounds its temporary arrays.
 HELD_SHINGLES = 1_000_000
+# Shingles that two prefixes must share at least, if their sets are that large.
+LEAST_SHARED = 3
 # More documents than this with one smallest or largest hash are compared first.
 LARGE_GROUP = 4 * BLOCK
 # Bytes of text whose shingles one group counts, once there are 1,024 groups.
@@ -158,14 +162,27 @@ def _meetings(blocked: DataFrame) -> DataFrame:
     return materialize(met.join(again.select("shingle"), "shingle").select("shingle", "block", "crowd", "count"), "met")
 
 
-def _meeting_blocks(met: DataFrame) -> DataFrame:
-    """Pairs (low, high) of blocks that share a shingle and are not of one crowd."""
-    low = met.select("shingle", F.col("block").alias("low"), F.col("crowd").alias("low_crowd"), "count")
-    high = met.select("shingle", F.col("block").alias("high"), F.col("crowd").alias("high_crowd"))
-    return materialize(low.join(high, "shingle")
-                       .where("low < high or low = high and count > 1")
-                       .where("low_crowd is null or high_crowd is null or low_crowd <> high_crowd")
-                       .select("low", "high").distinct(), "pairs")
+def _meeting_blocks(met: DataFrame, blocked: DataFrame, percent: int) -> DataFrame:
+    """Pairs (low, high) of blocks that may hold similar documents and are not of one crowd.
+
+    Their prefixes share as many shingles as two documents must, and their
+    documents' sizes are near enough.
+    """
+    limits = blocked.groupBy("block").agg(F.min("share").alias("share"), F.min("n").alias("least"),
+                                          F.max("n").alias("most"))
+    met = materialize(met.join(limits, "block"), "met")
+    low, high = (met.select("shingle", *[F.col(c).alias(f"{side}_{c}") for c in met.columns if c != "shingle"])
+                 for side in ("low", "high"))
+    pairs = materialize(
+        low.join(high, "shingle")
+        .where("low_block < high_block or low_block = high_block and low_count > 1")
+        .where("low_crowd is null or high_crowd is null or low_crowd <> high_crowd")
+        .where(f"100 * low_most >= {percent} * high_least and 100 * high_most >= {percent} * low_least")
+        .groupBy(F.col("low_block").alias("low"), F.col("high_block").alias("high"))
+        .agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("low_share", "high_share")).alias("share"))
+        .where("shared >= share").select("low", "high"), "pairs")
+    release(met)
+    return pairs
 
 
 def jaccard_components(docs: DataFrame, percent: int = 85, size: int = 4) -> DataFrame:
@@ -186,7 +203,9 @@ def jaccard_components(docs: DataFrame, percent: int = 85, size: int = 4) -> Dat
     bits = _group_bits(docs)
     counts = materialize(_shingle_counts(docs, size, bits), "shingles")
     known = most_frequent(counts, KNOWN_SHINGLES).orderBy("key").toArrow()
-    order = spark.sparkContext.broadcast((bit_table(counts, "key"), known["key"].to_numpy(),
+    # The first bits of a key name its group, so a group's keys are neighbours in the table.
+    shift = 32 + bits - (MOST_BITS.bit_length() - 1)
+    order = spark.sparkContext.broadcast((bit_table(counts.select(F.shiftright("key", shift).alias("key")), "key"), known["key"].to_numpy(),
                                           np.log2(known["n"].to_numpy()).astype(np.int8)))
 
     def needed(n: int) -> int:
@@ -199,7 +218,7 @@ def jaccard_components(docs: DataFrame, percent: int = 85, size: int = 4) -> Dat
             n, digest, prefixes, must_share, home, ends = [], [], [], [], [], []
             for shingles in _shingle_sets(batch.column(1), size):
                 key = _short_key(shingles, bits)
-                level = in_table(repeated, key).astype(np.int8)
+                level = in_table(repeated, key >> shift).astype(np.int8)
                 at = np.minimum(np.searchsorted(keys, key), max(len(keys) - 1, 0))
                 if len(keys):
                     level += np.where(keys[at] == key, classes[at], 0).astype(np.int8)
@@ -207,7 +226,7 @@ def jaccard_components(docs: DataFrame, percent: int = 85, size: int = 4) -> Dat
                 length = len(shingles) - needed(len(shingles)) + 1
                 # Expected meetings decide how many shingles must be shared.
                 meetings = float((2.0 ** level[rarest[:length]])[level[rarest[:length]] > 0].sum())
-                share = int(np.clip(np.log2(meetings + 1) - 5, 1, max(needed(len(shingles)), 1)))
+                share = int(min(max(np.log2(meetings + 1) - 5, LEAST_SHARED), max(needed(len(shingles)), 1)))
                 prefix = rarest[:length + share - 1]
                 prefix = prefix[level[prefix] > 0]
                 n.append(len(shingles))
@@ -251,6 +270,7 @@ def jaccard_components(docs: DataFrame, percent: int = 85, size: int = 4) -> Dat
         ids = F.broadcast(ids)
     texts = docs.join(ids, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, shingles binary")
     loaded = materialize(members.join(texts, "doc_id"), "members")
+    release(counts, members)
     compared = ["doc_id", "n", "share", "prefix", "shingles"]
 
     def verify(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -283,14 +303,15 @@ def jaccard_components(docs: DataFrame, percent: int = 85, size: int = 4) -> Dat
         crowded = materialize(found.join(crowds, "component_id").select(
             F.col("id").alias("doc_id"), F.col("component_id").alias("crowd")), "crowded")
         home = F.when(F.col("crowd").isNull(), F.col("home")).otherwise(F.xxhash64("home", "crowd"))
-        blocked = materialize(_in_blocks(loaded.select("doc_id", "prefix", "home").join(crowded, "doc_id", "left")
+        blocked = materialize(_in_blocks(loaded.select("doc_id", "n", "share", "prefix", "home").join(crowded, "doc_id", "left")
                                          .withColumn("home", home)), "blocks")
         met = _meetings(blocked)
-    pairs = _meeting_blocks(met)
+    pairs = _meeting_blocks(met, blocked, percent)
     sides = pairs.select("low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("block"))
     wanted = sides.join(blocked.select("doc_id", "block"), "block").join(loaded.select(*compared), "doc_id")
     links = links.union(wanted.groupBy("low", "high").applyInPandas(verify, "a long, b long"))
     groups = connected_components(links)
+    release(first, loaded)
     return (profiles.select("doc_id", F.col("n").alias("n_shingles"))
             .join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))

@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Bits of a membership table (32 MB).
-BITS = 1 << 28
+# Most bits of a membership table (128 MB).
+MOST_BITS = 1 << 30
 
 
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
@@ -30,18 +30,20 @@ def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
 def bit_table(hashes: DataFrame, column: str) -> np.ndarray:
     """A table for ``in_table`` that holds every hash in the long ``column``.
 
-    It has a fixed size; with very many hashes it also seems to hold others.
+    It has 16 to 32 bits a hash, so it seems to hold few others, but no more
+    than MOST_BITS.
     """
-    bit = F.pmod(column, F.lit(BITS))
-    words = (hashes.groupBy(F.shiftright(bit, 5).cast("int").alias("at"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod({column}, {BITS}L) % 32 as int))")).alias("bits"))
+    size = 1 << int(np.clip(hashes.count().bit_length() + 4, 16, MOST_BITS.bit_length() - 1))
+    bit = F.pmod(column, F.lit(size))
+    words = (hashes.groupBy(F.shiftright(bit, 6).cast("int").alias("at"))
+             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod({column}, 64L) as int))")).alias("bits"))
              .toArrow())
-    table = np.zeros(BITS // 32, np.uint32)
-    table[words["at"].to_numpy()] = words["bits"].to_numpy()
+    table = np.zeros(size // 64, np.uint64)
+    table[words["at"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return table
 
 
 def in_table(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each 64-bit hash may be in the table; never false for one that is."""
-    bit = hashes.view(np.int64) % BITS
-    return (table[bit >> 5] >> (bit & 31).astype(np.uint32)) & 1 > 0
+    bit = hashes.view(np.int64) & (64 * len(table) - 1)
+    return (table[bit >> 6] >> (bit & 63).astype(np.uint64)) & np.uint64(1) > 0
