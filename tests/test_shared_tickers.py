@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from tranchelab import schemas
-from tranchelab.operators import identifiers, quotes
+from tranchelab.operators import colors, identifiers, quotes
 from tranchelab.plans import quote_job
 from tranchelab.sources.tables import Tables
 
@@ -60,3 +62,12 @@ def test_backfill_selects_winners_once(spark, small_folder, tmp_path, monkeypatc
     t = Tables(spark, small_folder)
     quote_job.backfill_color_history(t, t.color_history, str(tmp_path), "2026-04-07", "2026-04-09")
     assert len(calls) == 1
+
+
+def test_sector_summary_computes_colors_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+    count = F.udf(lambda px: seen.add(1) or px, "double").asNondeterministic()
+    rows = spark.createDataFrame([("A", DAY.date(), 99.0), ("B", DAY.date(), 101.0)], "cusip string, quote_date date, px double")
+    universe = spark.createDataFrame([("A", "s"), ("B", "s")], "sec_id string, sector string")
+    found = colors.sector_color_summary(rows.withColumn("px", count("px")), universe).collect()
+    assert [(r.colors, r.median_px) for r in found] == [(2, 100.0)] and seen.value == 2
