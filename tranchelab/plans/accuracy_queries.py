@@ -72,7 +72,7 @@ def auction_results(spark: SparkSession, folder: str) -> DataFrame:
 def sector_price_index(spark: SparkSession, folder: str) -> DataFrame:
     """Daily price levels of the priced sectors, from each bond's own changes."""
     t = Tables(spark, folder)
-    winners = quotes.daily_winners(quote_job.candidates(t, as_of=None))
+    winners = quotes.daily_winners(quote_job.contenders(t, as_of=None))
     return price_index.sector_price_index(winners, quote_job.universe(t), sheet_job.SECTORS)
 
 
