@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tranchelab.operators import features, models, trees
+from tranchelab.operators import boosting, features, models, trees
 from tranchelab.plans import model_job, sheet_job
 from tranchelab.sources.tables import Tables
 
@@ -234,3 +234,21 @@ def test_boosting_in_one_task_equals_boosting_by_all(many, monkeypatch):
     together = models.fit_adaboost(train, rounds=4).transform(train)
     pairs = zip(*(df.orderBy(*features.FEATURES).collect() for df in (alone, together)))
     assert all(a.boost_pred == pytest.approx(b.boost_pred) for a, b in pairs)
+
+
+@pytest.mark.parametrize("block_rows", [8192, 64])
+def test_a_boosting_round_over_a_large_table_starts_few_jobs(spark, many, monkeypatch, block_rows):
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", block_rows)  # small blocks: nodes and equal values span several
+    monkeypatch.setattr(boosting, "STORED_ROUNDS", 2)
+    train = many[0].limit(700).localCheckpoint()
+    alone = models.fit_adaboost(train, rounds=5).transform(train)
+    monkeypatch.setattr(models, "BOOST_ROWS", 0)
+    jobs = []
+    for rounds in (1, 5):
+        spark.sparkContext.setJobGroup(f"boost-{block_rows}-{rounds}", "boosting")
+        together = models.fit_adaboost(train, rounds=rounds).transform(train)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"boost-{block_rows}-{rounds}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert (jobs[1] - jobs[0]) / 4 <= 10
+    pairs = zip(*(df.orderBy(*features.FEATURES, "new_dm").collect() for df in (alone, together)))
+    assert all(a.boost_pred == pytest.approx(b.boost_pred) for a, b in pairs)
