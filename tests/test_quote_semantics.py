@@ -206,3 +206,26 @@ def test_schema_of_prepared_quotes(spark):
     contributors = spark.createDataFrame([], schemas.CONTRIBUTORS)
     out = quotes.prepare_quotes(df, contributors)
     assert {"bias", "tainted", "market_date", "price", "priority"} <= set(out.columns)
+
+
+def test_quotes_meet_each_security_once_even_if_they_share_an_id(spark):
+    aliases = spark.createDataFrame([("R", "C1", "I1", None, None, None), ("R", "C1", "I2", None, None, None),
+                                     ("S", "C2", None, None, None, None)],
+                                    "root string, cusip string, isin string, shelf string, series string, class string")
+    rows = [(1, "C1", 90.0), (2, "C1", 91.0), (2, "C2", 92.0), (2, "C2", 92.0), (3, "C9", 93.0)]
+    given = spark.createDataFrame([(i, c, None, None, None, None, p) for i, c, p in rows],
+                                  "quote_id long, cusip string, isin string, shelf string, series string, class string, price double")
+    pairs = sorted(map(tuple, identifiers.named_securities(given, aliases).collect()))
+    assert pairs == [(1, "R"), (2, "R"), (2, "S")]
+    found = sorted((r.quote_id, r.root, r.price) for r in identifiers.quotes_by_security(given, aliases).collect())
+    assert found == [(1, "R", 90.0), (2, "R", 91.0), (2, "R", 92.0), (2, "R", 92.0), (2, "S", 91.0), (2, "S", 92.0), (2, "S", 92.0)]
+
+
+@pytest.mark.parametrize("mode", ["exact", "lower"])
+def test_steps_over_combinations_equal_steps_over_rows(spark, mode):
+    c = cands(spark, [(i, i % 4 + 6, i % 5 == 0, ["BID", "MARKET", "OFFER"][i % 3], 99.0 + i % 7, 9) for i in range(60)])
+    steps = [quotes.confidence_filter, quotes.best_bias_filter, lambda x: quotes.median_price_filter(x, mode)]
+    rows, combinations = c, quotes.combinations(c)
+    for step in steps:
+        rows, combinations = step(rows), step(combinations)
+        assert kept(quotes.of_combinations(c, combinations)) == kept(rows)
