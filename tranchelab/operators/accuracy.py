@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tranchelab.operators.ordering import large_group_median
+from tranchelab.session import materialize
 
 BID_KINDS = ("BID", "MARKET", "BUYER")
 TRADE_KINDS = ("TRADE", "TRADE CONFIRM", "BWIC COVER")
@@ -67,7 +68,9 @@ def next_trades(quotes: DataFrame, days: int = 7) -> DataFrame:
 
 def contributor_accuracy(quotes: DataFrame, contributors: DataFrame, days: int = 7) -> DataFrame:
     """Per contributor: its bids, those followed by a trade, and the median errors against it."""
-    errors = next_trades(quotes, days).withColumn("error", F.col("price") - F.col("outcome"))
+    # Counts and medians both read the errors.
+    errors = materialize(next_trades(quotes, days).select(
+        "contributor", "outcome", (F.col("price") - F.col("outcome")).alias("error")), "bid-errors")
     counts = errors.groupBy("contributor").agg(F.count(F.lit(1)).alias("bids"),
                                                F.count("outcome").alias("followed"))
     status = contributors.select("contributor", "status")

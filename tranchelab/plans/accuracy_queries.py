@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tranchelab.functions import columns as C
 from tranchelab.operators import accuracy, auctions, identifiers, margins, marking, price_index, quotes
 from tranchelab.plans import quote_job, sheet_job
 from tranchelab.session import materialize, output_folder
@@ -17,10 +18,8 @@ INDEX_RATE = 4.31
 
 def _by_root(t: Tables, rows: DataFrame) -> DataFrame:
     """Each quote once per security that it names."""
-    ids = ["quote_id", "cusip", "isin", "shelf", "series", "class"]
-    rows = materialize(rows, "quotes-to-match")
-    roots = identifiers.match_quotes_dedupe(identifiers.match_quotes(rows.select(ids), quote_job.aliases(t)))
-    return rows.join(roots, "quote_id")
+    rows = materialize(rows.where(F.col("quote_id").isNotNull()), "quotes-to-match")
+    return identifiers.quotes_by_security(rows, quote_job.aliases(t))
 
 
 def _usable(t: Tables) -> DataFrame:
@@ -30,8 +29,11 @@ def _usable(t: Tables) -> DataFrame:
 def contributor_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Each dealer's bids against the trades that followed within seven days."""
     t = Tables(spark, folder)
-    rows = quotes.prepare_quotes(accuracy.distinct_quotes(_usable(t)), t.contributors)
-    priced = rows.withColumn("price", accuracy.finite("price")).where(F.col("price").isNotNull())
+    # Other kinds are neither bids nor trades, so they need no matching.
+    kinds = C.default_bias("bias", "price_bid").isin(*accuracy.BID_KINDS, *accuracy.TRADE_KINDS)
+    rows = quotes.prepare_quotes(accuracy.distinct_quotes(_usable(t).where(kinds)), t.contributors)
+    priced = rows.withColumn("price", accuracy.finite("price")).where(F.col("price").isNotNull()).select(
+        "quote_id", "ts", "contributor", "bias", "price", *identifiers.IDENTIFIERS)
     return accuracy.contributor_accuracy(_by_root(t, priced), t.contributors)
 
 
