@@ -48,7 +48,8 @@ def price_backtest(spark: SparkSession, folder: str) -> DataFrame:
 def price_batch_check(spark: SparkSession, folder: str) -> DataFrame:
     """Missing, repeated, empty, crossed, mistyped and unexplained prices of every run."""
     t = Tables(spark, folder)
-    return accuracy.price_batch_check(t.prices, quote_job.universe(t), _by_root(t, _usable(t)))
+    rows = _usable(t).select("quote_id", "ts", *identifiers.IDENTIFIERS)
+    return accuracy.price_batch_check(t.prices, quote_job.universe(t), _by_root(t, rows))
 
 
 def discount_margins(spark: SparkSession, folder: str) -> DataFrame:
