@@ -81,12 +81,17 @@ def quoted_comparables(traits: DataFrame, colors: DataFrame, k: int = 5) -> Data
                 squares = np.zeros((len(a[at:at + 256]), len(b)))
                 for i, scale in enumerate(variance):
                     squares += (a[at:at + 256, i, None] - b[:, i]) ** 2 / scale
-                distance = np.round(np.sqrt(squares), 9)
-                # Peers are in order, so a stable sort gives ties to the smaller one.
-                best = np.argsort(distance, axis=1, kind="stable")[:, :k]
-                found.append(pd.DataFrame({
-                    "sec_id": np.repeat(ids[at:at + 256], best.shape[1]), "peer": peers[best.ravel()],
-                    "distance": np.take_along_axis(distance, best, axis=1).ravel()}))
+                # Only peers that can be among the k nearest after rounding are sorted.
+                last = min(k, len(b)) - 1
+                limit = np.sqrt(np.partition(squares, last, axis=1)[:, last]) * (1 + 1e-12) + 2e-9
+                row, peer = np.nonzero(squares <= limit[:, None] ** 2)
+                distance = np.round(np.sqrt(squares[row, peer]), 9)
+                # Peers are in order, so ties go to the smaller one.
+                order = np.lexsort([peer, distance, row])
+                place = np.arange(len(row)) - np.searchsorted(row, row)
+                best = order[place < k]
+                found.append(pd.DataFrame({"sec_id": ids[at + row[best]], "peer": peers[peer[best]],
+                                           "distance": distance[best]}))
         return pd.concat(found)
 
     near = dealt.groupBy("sector", "asked", "quoted").applyInPandas(
