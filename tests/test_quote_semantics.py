@@ -227,5 +227,5 @@ def test_steps_over_combinations_equal_steps_over_rows(spark, mode):
     steps = [quotes.confidence_filter, quotes.best_bias_filter, lambda x: quotes.median_price_filter(x, mode)]
     rows, combinations = c, quotes.combinations(c)
     for step in steps:
-        rows, combinations = step(rows), step(combinations)
+        rows, combinations = step(rows).localCheckpoint(), step(combinations)
         assert kept(quotes.of_combinations(c, combinations)) == kept(rows)
