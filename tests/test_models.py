@@ -168,6 +168,18 @@ def test_tree_fits_distinct_rows_exactly(many):
     assert scored.count() == 3000 and scored.where("tree_pred <> new_dm").count() == 0
 
 
+def test_trees_over_a_few_thousand_rows_need_no_shared_levels(many, monkeypatch):
+    train, _, _ = many
+    alone = models.fit_decision_tree(train)
+    assert not alone.trees.splits
+    monkeypatch.setattr(trees, "NODE_ROWS", 1000)
+    shared = models.fit_decision_tree(train)
+    assert shared.trees.splits
+    for model in (alone, shared):
+        scored = model.transform(train)
+        assert scored.count() == 3000 and scored.where("tree_pred <> new_dm").count() == 0
+
+
 def _plain_tree(x, y, points, depth):
     """Predictions of a tree grown by trying every cut of every feature."""
     best = None
